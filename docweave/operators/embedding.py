@@ -20,6 +20,19 @@ from pyspark.sql import functions as F
 from docweave.functions.documents import all_not_null, field_name, row_fields, to_document
 
 
+def _base_document(parent: DataFrame, parent_columns: list[str], field: str, key_case: str):
+    """The parent's document so far: its ``document`` column, or one built from its row."""
+    if "document" in parent.columns:
+        names = {f.name.lower() for f in parent.schema["document"].dataType.fields}
+        base = F.col("document")
+    else:
+        names = {field_name(c, key_case).lower() for c in parent_columns}
+        base = to_document(row_fields(parent, parent_columns, key_case))
+    if field_name(field, key_case).lower() in names:
+        raise ValueError(f"embedded field {field!r} collides with a field of the parent")
+    return base
+
+
 def _condition(left: DataFrame, left_cols: Sequence[str], right: DataFrame, right_cols: Sequence[str]):
     # Right-hand key columns carry unique names, so plain names resolve.
     cond = None
@@ -46,9 +59,9 @@ def embed_pairs(
     ``document``: the parent's fields followed by the child document under
     ``field`` in ``key_case``.
     """
-    parent_columns = list(parent.columns)
-    if field_name(field, key_case).lower() in {field_name(c, key_case).lower() for c in parent_columns}:
-        raise ValueError(f"embedded field {field!r} collides with a column of the parent")
+    parent_columns = [c for c in parent.columns if c != "document"]
+    base = _base_document(parent, parent_columns, field, key_case)
+    parent = parent.withColumn("__base", base)
     keys = [f"__e_{i}" for i in range(len(child_fk))]
     right = child_docs.where(all_not_null(child_fk)).select(
         *[F.col(c).alias(k) for c, k in zip(child_fk, keys)],
@@ -56,8 +69,8 @@ def embed_pairs(
         F.col("document").alias("__child"),
     )
     joined = parent.join(right, _condition(parent, parent_key, right, keys), "inner").drop(*keys)
-    doc = to_document(row_fields(joined, parent_columns, key_case) + [F.col("__child").alias(field_name(field, key_case))])
-    return joined.withColumn("document", doc).drop("__child")
+    doc = F.col("__base").withField(field_name(field, key_case), F.col("__child"))
+    return joined.withColumn("document", doc).drop("__child", "__base")
 
 
 def embed_array(
@@ -76,9 +89,9 @@ def embed_array(
     extra output column holding the embedded children's ``sort_by`` values
     (the first one) in the same order.
     """
-    parent_columns = list(parent.columns)
-    if field_name(field, key_case).lower() in {field_name(c, key_case).lower() for c in parent_columns}:
-        raise ValueError(f"embedded field {field!r} collides with a column of the parent")
+    parent_columns = [c for c in parent.columns if c != "document"]
+    base = _base_document(parent, parent_columns, field, key_case)
+    parent = parent.withColumn("__base", base)
     keys = [f"__e_{i}" for i in range(len(child_fk))]
     entry = F.struct(F.struct(*[F.col(c) for c in sort_by]).alias("k"), F.col("document").alias("v"))
     grouped = (
@@ -90,8 +103,7 @@ def embed_array(
     entry_type = joined.schema["__entries"].dataType
     joined = joined.withColumn("__entries", F.coalesce(F.col("__entries"), F.array().cast(entry_type)))
     children = F.transform(F.col("__entries"), lambda x: x["v"])
-    doc = to_document(row_fields(joined, parent_columns, key_case) + [children.alias(field_name(field, key_case))])
-    out = joined.withColumn("document", doc)
+    out = joined.withColumn("document", F.col("__base").withField(field_name(field, key_case), children))
     if key_column:
         out = out.withColumn(key_column, F.transform(F.col("__entries"), lambda x: x["k"][sort_by[0]]))
-    return out.drop("__entries")
+    return out.drop("__entries", "__base")
