@@ -20,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from docweave.session import path_exists
 
 SCHEMA = T.StructType(
     [
@@ -62,10 +63,9 @@ class RunLog:
         self._next: int | None = None
 
     def appended(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(SCHEMA).parquet(self.path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], SCHEMA)
+        return self.spark.read.schema(SCHEMA).parquet(self.path)
 
     def read(self) -> DataFrame:
         """History and appended rows together, in the log's full schema."""

@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from docweave.functions.documents import document_field, row_fields, to_document, to_json_text
 from docweave.functions.jsonlines import document_text
 from docweave.operators.exports import judged
 from docweave.operators.runlog import normalized_status
+from docweave.session import path_exists
 
 
 def _trigger(writer, available_now: bool):
@@ -128,9 +128,7 @@ def start_order_documents(
     """
     orders = orders.dropDuplicates()
     docs_root = f"{state.rstrip('/')}/documents"
-    try:
-        spark.read.parquet(_batch_path(docs_root, -1)).limit(1).count()
-    except AnalysisException:
+    if not path_exists(spark, _batch_path(docs_root, -1)):
         none = spark.createDataFrame([], LINE_OUTPUT)
         initial = _order_documents(orders, none).withColumn("version", F.lit(-1).cast("bigint"))
         initial.write.mode("overwrite").parquet(_batch_path(docs_root, -1))
