@@ -25,6 +25,7 @@ class PrimaryKey:
     name: str
     table: str
     columns: tuple[str, ...]
+    catalog_table: str | None = None
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,7 @@ class ForeignKey:
     columns: tuple[str, ...]
     ref_table: str
     ref_columns: tuple[str, ...]
+    catalog_table: str | None = None
 
     @property
     def self_reference(self) -> bool:
@@ -86,7 +88,7 @@ class KeyModel:
             kind = parts[0].constraint_type.strip().upper()
             columns = tuple(_low(p.column_name) for p in parts)
             if kind == PRIMARY:
-                pks[table] = PrimaryKey(name, table, columns)
+                pks[table] = PrimaryKey(name, table, columns, parts[0].table_name)
             elif kind == FOREIGN:
                 fks.append(
                     ForeignKey(
@@ -95,6 +97,7 @@ class KeyModel:
                         columns,
                         _low(parts[0].ref_table_name),
                         tuple(_low(p.ref_column_name) for p in parts),
+                        parts[0].table_name,
                     )
                 )
         return cls(pks, tuple(fks), rows)

@@ -1,14 +1,14 @@
 -- One row per declared key: NULL key rows and repeated key values for primary keys, orphan rows for foreign keys.
 , primary_values AS (
-    SELECT 'PK_ACCOUNT' AS c, 'account' AS t, ac_accountkey AS k1, 0::BIGINT AS k2 FROM account
-    UNION ALL SELECT 'PK_AREA', 'area', ar_areakey, 0 FROM area
-    UNION ALL SELECT 'PK_COUNTRY', 'country', co_countrykey, 0 FROM country
-    UNION ALL SELECT 'PK_ORDER_LINE', 'order_line', ol_orderkey, ol_linenumber FROM order_line
-    UNION ALL SELECT 'PK_PRODUCT', 'product', pd_productkey, 0 FROM product
-    UNION ALL SELECT 'PK_PROVIDER', 'provider', pr_providerkey, 0 FROM provider
-    UNION ALL SELECT 'PK_PURCHASE_ORDER', 'purchase_order', po_orderkey, 0 FROM purchase_order
-    UNION ALL SELECT 'PK_STAFF', 'staff', st_staffkey, 0 FROM staff
-    UNION ALL SELECT 'PK_SUPPLY_OFFER', 'supply_offer', so_productkey, so_providerkey FROM supply_offer
+    SELECT 'PK_ACCOUNT' AS c, 'ACCOUNT' AS t, ac_accountkey AS k1, 0::BIGINT AS k2 FROM account
+    UNION ALL SELECT 'PK_AREA', 'AREA', ar_areakey, 0 FROM area
+    UNION ALL SELECT 'PK_COUNTRY', 'COUNTRY', co_countrykey, 0 FROM country
+    UNION ALL SELECT 'PK_ORDER_LINE', 'ORDER_LINE', ol_orderkey, ol_linenumber FROM order_line
+    UNION ALL SELECT 'PK_PRODUCT', 'PRODUCT', pd_productkey, 0 FROM product
+    UNION ALL SELECT 'PK_PROVIDER', 'PROVIDER', pr_providerkey, 0 FROM provider
+    UNION ALL SELECT 'PK_PURCHASE_ORDER', 'PURCHASE_ORDER', po_orderkey, 0 FROM purchase_order
+    UNION ALL SELECT 'PK_STAFF', 'STAFF', st_staffkey, 0 FROM staff
+    UNION ALL SELECT 'PK_SUPPLY_OFFER', 'SUPPLY_OFFER', so_productkey, so_providerkey FROM supply_offer
 ),
 primary_stats AS (
     SELECT
@@ -22,10 +22,10 @@ primary_stats AS (
 ),
 foreign_tables AS (
     SELECT * FROM (VALUES
-        ('FK_ACCOUNT_COUNTRY', 'account'), ('FK_COUNTRY_AREA', 'country'), ('FK_LINE_OFFER', 'order_line'),
-        ('FK_LINE_ORDER', 'order_line'), ('FK_OFFER_PRODUCT', 'supply_offer'), ('FK_OFFER_PROVIDER', 'supply_offer'),
-        ('FK_ORDER_ACCOUNT', 'purchase_order'), ('FK_ORDER_CLERK', 'purchase_order'), ('FK_PROVIDER_CONTACT', 'provider'),
-        ('FK_PROVIDER_COUNTRY', 'provider'), ('FK_STAFF_MANAGER', 'staff'), ('FK_STAFF_PROVIDER', 'staff')
+        ('FK_ACCOUNT_COUNTRY', 'ACCOUNT'), ('FK_COUNTRY_AREA', 'COUNTRY'), ('FK_LINE_OFFER', 'ORDER_LINE'),
+        ('FK_LINE_ORDER', 'ORDER_LINE'), ('FK_OFFER_PRODUCT', 'SUPPLY_OFFER'), ('FK_OFFER_PROVIDER', 'SUPPLY_OFFER'),
+        ('FK_ORDER_ACCOUNT', 'PURCHASE_ORDER'), ('FK_ORDER_CLERK', 'PURCHASE_ORDER'), ('FK_PROVIDER_CONTACT', 'PROVIDER'),
+        ('FK_PROVIDER_COUNTRY', 'PROVIDER'), ('FK_STAFF_MANAGER', 'STAFF'), ('FK_STAFF_PROVIDER', 'STAFF')
     ) AS f(c, t)
 )
 SELECT c AS constraint_name, t AS table_name, 'PRIMARY KEY' AS constraint_type,

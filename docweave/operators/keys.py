@@ -94,7 +94,10 @@ def _keys(n: int) -> list[str]:
 
 
 def check_keys(tables: Tables, model: KeyModel) -> DataFrame:
-    """One row per constraint: NULL key rows, repeated key values, orphan rows."""
+    """One row per constraint: NULL key rows, repeated key values, orphan rows.
+
+    Constraint and table names are reported as the catalog writes them.
+    """
     bound = Bound(tables, model)
     parts = []
     for table, pk in sorted(model.primary_keys.items()):
@@ -108,7 +111,7 @@ def check_keys(tables: Tables, model: KeyModel) -> DataFrame:
                 F.count(F.when(~F.col("has_null") & (F.col("n") >= 2), F.lit(1))).alias("duplicate_keys"),
             ).select(
                 F.lit(pk.name).alias("constraint_name"),
-                F.lit(table).alias("table_name"),
+                F.lit(pk.catalog_table or table).alias("table_name"),
                 F.lit("PRIMARY KEY").alias("constraint_type"),
                 "null_rows",
                 "duplicate_keys",
@@ -131,7 +134,7 @@ def check_keys(tables: Tables, model: KeyModel) -> DataFrame:
         parts.append(
             stats.select(
                 F.lit(fk.name).alias("constraint_name"),
-                F.lit(fk.table).alias("table_name"),
+                F.lit(fk.catalog_table or fk.table).alias("table_name"),
                 F.lit("FOREIGN KEY").alias("constraint_type"),
                 "null_rows",
                 F.lit(0).cast("bigint").alias("duplicate_keys"),
