@@ -182,7 +182,13 @@ def duplicate_keys(tables: Tables, model: KeyModel) -> DataFrame:
 
 
 def orphan_rows(tables: Tables, model: KeyModel) -> DataFrame:
-    """Each child row whose non-NULL foreign key matches no parent row."""
+    """Each child row whose non-NULL foreign key matches no parent row.
+
+    Orphan key values are found first from per-key child counts, so only
+    aggregated keys meet the parent's keys; the child rows are then matched
+    against that set of orphan values, which adaptive execution broadcasts
+    when it is small, so the child table is not shuffled by a skewed key.
+    """
     bound = Bound(tables, model)
     parts = []
     for fk in bound.foreign_keys():
@@ -190,14 +196,14 @@ def orphan_rows(tables: Tables, model: KeyModel) -> DataFrame:
         child = bound.df(fk.table)
         child_pk = bound.pk(fk.table) if fk.table in model.primary_keys else cols
         keys = _keys(len(cols))
-        parent_keys = bound.df(fk.ref_table).select(*[F.col(c).alias(k) for c, k in zip(ref_cols, keys)]).distinct()
+        orphan_keys = bound.child_counts(fk).join(bound.parent_counts(fk).select(*keys), keys, "left_anti").select(*keys)
         rows = child.where(all_not_null(cols)).select(
             *[F.col(c).alias(k) for c, k in zip(cols, keys)],
             key_text(child_pk, null_as_empty=True).alias("child_key"),
             key_text(cols).alias("parent_key"),
         )
         parts.append(
-            rows.join(parent_keys, keys, "left_anti").select(F.lit(fk.name).alias("constraint_name"), "child_key", "parent_key")
+            rows.join(orphan_keys, keys, "left_semi").select(F.lit(fk.name).alias("constraint_name"), "child_key", "parent_key")
         )
     return _union(parts)
 

@@ -62,20 +62,22 @@ def with_broken(table: str, df: DataFrame) -> DataFrame:
     return df.withColumn("__broken", broken_rules(table, df))
 
 
+def rule_listing(table: str, df: DataFrame, broken: str = "__broken") -> DataFrame:
+    """One row per (row, broken rule) of rows that carry their broken rules in ``broken``."""
+    return df.select(
+        F.lit(table).alias("table_name"),
+        key_text(list(PRIMARY_KEYS[table]), null_as_empty=True).alias("row_key"),
+        F.explode(broken).alias("b"),
+    ).select("table_name", "row_key", "b.column_name", "b.rule", "b.value_length")
+
+
 def bad_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (stored row, broken rule) over every keyed table."""
     parts = []
     for table in PRIMARY_KEYS:
         if table not in tables:
             continue
-        df = with_broken(table, tables[table])
-        parts.append(
-            df.select(
-                F.lit(table).alias("table_name"),
-                key_text(list(PRIMARY_KEYS[table]), null_as_empty=True).alias("row_key"),
-                F.explode("__broken").alias("b"),
-            ).select("table_name", "row_key", "b.column_name", "b.rule", "b.value_length")
-        )
+        parts.append(rule_listing(table, with_broken(table, tables[table])))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

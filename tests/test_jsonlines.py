@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docweave.functions.jsonlines import is_blank, is_json_object
 from docweave.sources.jsonl import MalformedLine, export_jsonl, import_documents, import_with_quarantine, read_lines
 
+# Made-up lines for the test, several deliberately malformed.
 CASES = [
     ('{"a":1}', True),
     ('  {"a": [1, {"b": null}]}  ', True),
@@ -47,6 +48,7 @@ def _lines(spark, rows):
 
 
 def test_selection_and_quarantine(spark):
+    # Made-up export lines: a blank line, a cut-short object, a .txt file, an empty file.
     rows = [
         ("c", "c/a.json", 1, '{"K":1}'),
         ("c", "c/a.json", 2, "   "),
