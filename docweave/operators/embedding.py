@@ -1,6 +1,6 @@
 """Embedded documents: a small child parent nested inside its own parent.
 
-``embed_pairs`` is the reference's form: an inner join that yields one parent
+``embed_pairs`` is the classic form: an inner join that yields one parent
 document per (parent, child) pair and drops childless parents. ``embed_array``
 gives one document per parent with every child nested in an array, keeping
 childless parents with ``[]``; use it whenever a parent embeds more than one

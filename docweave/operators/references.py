@@ -132,7 +132,7 @@ def with_references(
         out = out.join(grouped, cond, "left").drop(*keys)
         array_type = out.schema[column].dataType
         if spec.empty_placeholder and spec.objects:
-            # The reference's join-then-aggregate form turns a childless
+            # A join-then-aggregate mapping turns a childless
             # parent's NULL row into one object with every field NULL.
             empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in array_type.elementType.fields])
             default = F.array(empty)
