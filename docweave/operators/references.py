@@ -17,7 +17,7 @@ never truncated.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +51,6 @@ class ChildKeys:
         return self.as_objects if self.as_objects is not None else len(self.elements) > 1
 
 
-@dataclass(frozen=True)
-class ArrayLimit:
-    max_len: int
-    label: str = field(default="")
-
-
 def key_arrays(spec: ChildKeys, out_key: Sequence[str], column: str, max_array_len: int | None = None) -> DataFrame:
     """Child rows grouped by foreign key: ``out_key`` columns plus an array column.
 
@@ -152,3 +146,16 @@ def with_references(
 
 def with_json(df: DataFrame, document: str = "document") -> DataFrame:
     return df.withColumn("json_data", to_json_text(F.col(document)))
+
+
+def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The greatest full row of each key value, a deterministic pick among conflicting versions.
+
+    Identical repeats collapse as well. It runs as one aggregate, partial on
+    each map task, so a hot key never gathers its rows in one place.
+    """
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.dropDuplicates(list(keys))
+    best = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in others])).alias("__row"))
+    return best.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)

@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from docweave.functions.documents import document_field, row_fields, to_document, to_json_text
 from docweave.functions.jsonlines import document_text
 from docweave.operators.exports import judged
+from docweave.operators.references import one_row_per_key
 from docweave.operators.runlog import normalized_status
 from docweave.session import path_exists
 
@@ -120,13 +121,17 @@ def start_order_documents(
 ) -> StreamingQuery:
     """Keep one document per distinct order current as its lines stream in.
 
+    Identical repeated order rows merge; where one order key carries
+    conflicting rows, the greatest row is kept, so the result is the same
+    whatever the order of arrival.
+
     Each order's line numbers are streaming state keyed by order key, so a
     batch reads and rewrites only the orders it touches. ``state`` holds the
     document versions, one folder per batch; batch ``-1`` holds every order
     with no lines yet. Lines naming no known order stay in state but never
     make a document.
     """
-    orders = orders.dropDuplicates()
+    orders = one_row_per_key(orders, ["po_orderkey"])
     docs_root = f"{state.rstrip('/')}/documents"
     if not path_exists(spark, _batch_path(docs_root, -1)):
         none = spark.createDataFrame([], LINE_OUTPUT)
