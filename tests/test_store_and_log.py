@@ -41,6 +41,14 @@ def test_insert_sends_each_document_once_in_bounded_batches(spark):
             assert len(f.read().splitlines()) <= 100
 
 
+def test_retried_batches_replace_their_first_copy(spark):
+    root = tempfile.mkdtemp(prefix="docweave-store-")
+    store = DirectoryStore(root)
+    store.insert_many("c", ['{"K":1}', '{"K":2}'], batch_key="t-000000-000000")
+    store.insert_many("c", ['{"K":1}', '{"K":2}'], batch_key="t-000000-000000")
+    assert DirectoryStoreAdmin(spark, store).count("c") == 2
+
+
 def test_upsert_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="docweave-store-")
     docs = _docs(spark, 50).unionByName(_docs(spark, 50))
@@ -65,7 +73,7 @@ class Flaky:
     def __init__(self):
         self.calls = 0
 
-    def insert_many(self, collection, documents):
+    def insert_many(self, collection, documents, batch_key=None):
         self.calls += 1
         if self.calls == 2:
             raise ConnectionError("store unavailable")
