@@ -159,7 +159,12 @@ def check_keys(tables: Tables, model: KeyModel) -> DataFrame:
 
 
 def duplicate_keys(tables: Tables, model: KeyModel) -> DataFrame:
-    """Key values held by two or more rows, with the number of distinct full rows."""
+    """Key values held by two or more rows, with the number of distinct full rows.
+
+    Repeated key values are found from the key columns alone; only the rows
+    holding one of them, usually a small share, are then compared in full
+    (NULLs compare equal when grouping).
+    """
     bound = Bound(tables, model)
     parts = []
     for table in sorted(model.primary_keys):
@@ -167,11 +172,12 @@ def duplicate_keys(tables: Tables, model: KeyModel) -> DataFrame:
             continue
         df = bound.df(table)
         cols = bound.pk(table)
-        # Distinct full rows first (NULLs group together), then per key value.
-        versions = df.where(all_not_null(cols)).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        keyed = df.where(all_not_null(cols))
+        repeated = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*cols)
+        versions = keyed.join(repeated, cols, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         per_key = versions.groupBy(*cols).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
         parts.append(
-            per_key.where(F.col("rows") >= 2).select(
+            per_key.select(
                 F.lit(table).alias("table_name"),
                 key_text(cols).alias("key_value"),
                 F.col("rows").cast("bigint").alias("rows"),
