@@ -66,6 +66,20 @@ def to_json_text(document: Column) -> Column:
     return F.to_json(document, JSON_OPTIONS)
 
 
+def add_field(docs: DataFrame, name: str, value: Column, document: str = "document") -> DataFrame:
+    """Add ``name`` to each document; a name already present (ignoring case) is an error."""
+    present = {f.name.lower() for f in docs.schema[document].dataType.fields}
+    if name.lower() in present:
+        raise ValueError(f"document already has a field {name!r}")
+    return docs.withColumn(document, F.col(document).withField(name, value))
+
+
+def serialize(docs: DataFrame, as_variant: bool = False, document: str = "document", column: str = "json_data") -> DataFrame:
+    """Replace the typed document by its JSON text, or by a variant holding the same object."""
+    text = to_json_text(F.col(document))
+    return docs.withColumn(column, F.parse_json(text) if as_variant else text).drop(document)
+
+
 def key_text(columns: Sequence[str | Column], null_as_empty: bool = False) -> Column:
     """Key parts as decimal text joined by ``|``.
 

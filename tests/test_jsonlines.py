@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docweave.functions.jsonlines import is_blank, is_json_object
-from docweave.sources.jsonl import MalformedLine, export_jsonl, import_documents, import_with_quarantine, read_lines
+from docweave.sources.jsonl import MalformedLine, export_jsonl, import_documents, import_with_quarantine, read_jsonl, read_lines
 
 # Made-up lines for the test, several deliberately malformed.
 CASES = [
@@ -88,3 +88,23 @@ def test_export_overwrites(spark):
     export_jsonl(first, folder)
     export_jsonl(first.where(F.col("document.K") < 2), folder)
     assert len(read_lines(spark, folder).collect()) == 2
+
+
+def test_read_jsonl_typed_and_variant(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="docweave-export-"), "out")
+    docs = spark.createDataFrame([(1, "a"), (2, "b")], "K long, S string").select(F.struct("K", "S").alias("document"))
+    export_jsonl(docs, folder)
+    typed = read_jsonl(spark, folder, docs.select("document.*").schema)
+    assert sorted(tuple(r) for r in typed.collect()) == [(1, "a"), (2, "b")]
+    variants = read_jsonl(spark, folder).select(F.variant_get("doc", "$.S", "string").alias("s"))
+    assert sorted(r["s"] for r in variants.collect()) == ["a", "b"]
+
+
+def test_add_field_and_serialize(spark):
+    from docweave.functions.documents import add_field, serialize
+
+    docs = spark.createDataFrame([(1,)], "K long").select(F.struct("K").alias("document"))
+    with pytest.raises(ValueError):
+        add_field(docs, "k", F.lit(2))
+    out = serialize(add_field(docs, "EXTRA", F.array(F.lit(1))))
+    assert out.first()["json_data"] == '{"K":1,"EXTRA":[1]}'
