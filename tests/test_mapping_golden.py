@@ -81,3 +81,55 @@ def test_name_collision_raises(spark):
     parent = t["buyer"].withColumnRenamed("b_note", "sale")
     with pytest.raises(ValueError):
         with_references(parent, ["b_id"], [ChildKeys("sale", t["sale"], ("x_buyer",), ("x_no",))])
+
+
+def test_size_boundary_at_ten_thousand(spark):
+    from golden import CATALOG_SCHEMA
+
+    cat = spark.createDataFrame(
+        [
+            ("PK_SMALL", "PRIMARY KEY", "SMALL", "ID", 1, None, None),
+            ("PK_LARGE", "PRIMARY KEY", "LARGE", "ID", 1, None, None),
+            ("PK_KID", "PRIMARY KEY", "KID", "ID", 1, None, None),
+            ("FK_KID_SMALL", "FOREIGN KEY", "KID", "SMALL_ID", 1, "SMALL", "ID"),
+            ("FK_KID_LARGE", "FOREIGN KEY", "KID", "LARGE_ID", 1, "LARGE", "ID"),
+        ],
+        CATALOG_SCHEMA,
+    )
+    tabs = {
+        "small": spark.range(9_999).withColumnRenamed("id", "id"),
+        "large": spark.range(10_000),
+        "kid": spark.range(3).selectExpr("id", "id AS small_id", "id AS large_id"),
+    }
+    classes = {r["table_name"]: r["strategy"] for r in M.classify(tabs, cat).collect()}
+    assert classes == {"small": "embed_root", "large": "reference", "kid": "independent"}
+
+
+def test_chain_of_small_parents_nests_fully(spark):
+    # At threshold 4 zone, town and buyer are all small: buyer nests in town, town in zone.
+    plan, _ = M.make_plan(tables(spark), catalog(spark), threshold=4, shape="array")
+    collections = M.map_schema(plan)
+    assert set(collections) == {"zone", "shop", "sale"}
+    docs = {r["json_data"] for r in collections["zone"].collect()}
+    north = next(canonical(d) for d in docs if '"Z_ID":1' in d)
+    expected = canonical(
+        '{"Z_ID":1,"Z_NAME":"north","TOWN":['
+        '{"T_ID":10,"T_ZONE":1,"SHOP":[200],"BUYER":['
+        '{"B_ID":100,"B_TOWN":10,"B_NOTE":"vip","SALE":[{"X_BUYER":100,"X_NO":1},{"X_BUYER":100,"X_NO":2}]},'
+        '{"B_ID":101,"B_TOWN":10,"SALE":[]}]},'
+        '{"T_ID":11,"T_ZONE":1,"SHOP":[],"BUYER":[]}]}'
+    )
+    assert north == expected
+
+
+def test_array_limit_raises_instead_of_truncating(spark):
+    import pytest
+
+    from docweave.operators.references import ChildKeys, with_references
+
+    t = tables(spark)
+    docs = with_references(t["buyer"], ["b_id"], [ChildKeys("sale", t["sale"], ("x_buyer",), ("x_no",))], max_array_len=1)
+    with pytest.raises(Exception, match="longer than 1"):
+        docs.collect()
+    ok = with_references(t["buyer"], ["b_id"], [ChildKeys("sale", t["sale"], ("x_buyer",), ("x_no",))], max_array_len=2)
+    assert sorted(len(r["sale"]) for r in ok.collect()) == [0, 1, 2]
