@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from docweave.functions.documents import document_field, row_fields, to_document, to_json_text
-from docweave.functions.jsonlines import document_text
 from docweave.operators.exports import judged
 from docweave.operators.references import one_row_per_key
 from docweave.operators.runlog import normalized_status
@@ -64,7 +63,7 @@ def start_jsonl_import(
             F.col("el_collection").alias("collection"),
             "el_file",
             "el_lineno",
-            document_text(F.col("el_line")).alias("json_data"),
+            F.to_json(F.col("parsed")).alias("json_data"),
         )
         bad = flagged.where(F.col("selected") & ~F.col("good")).select(
             F.col("el_collection").alias("collection"), "el_file", "el_lineno", F.col("el_line").alias("line")
