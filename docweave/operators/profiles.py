@@ -65,3 +65,24 @@ def document_sizes(docs: DataFrame, key_columns: Sequence[str], collection: str,
         "largest_key",
         F.col("over_limit").cast("bigint").alias("over_limit"),
     )
+
+
+def size_profile(docs: DataFrame, collection: str, array_columns: Sequence[str]) -> DataFrame:
+    """One row: documents, total, mean and largest UTF-8 bytes, and key-array entries of a collection."""
+    size = F.octet_length(F.col("json_data"))
+    entries = F.lit(0)
+    for c in array_columns:
+        entries = entries + F.size(F.col(c))
+    return docs.agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.sum(size).alias("total_bytes"),
+        F.max(size).alias("max_bytes"),
+        F.sum(entries).alias("key_entries"),
+    ).select(
+        F.lit(collection).alias("collection"),
+        F.col("documents").cast("bigint").alias("documents"),
+        F.coalesce(F.col("total_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.when(F.col("documents") > 0, F.col("total_bytes") / F.col("documents")).cast("double").alias("avg_bytes"),
+        F.col("max_bytes").cast("bigint").alias("max_bytes"),
+        F.coalesce(F.col("key_entries"), F.lit(0)).cast("bigint").alias("key_entries"),
+    )
