@@ -110,8 +110,3 @@ def all_not_null(columns: Sequence[str]) -> Column:
 
 def any_null(columns: Sequence[str]) -> Column:
     return ~all_not_null(columns)
-
-
-def utf8_length(text: Column) -> Column:
-    """Bytes of a string in UTF-8."""
-    return F.octet_length(text)

@@ -9,7 +9,6 @@ verdict sums over it, so both are one scan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,19 +70,6 @@ def rule_listing(table: str, df: DataFrame, broken: str = "__broken") -> DataFra
     ).select("table_name", "row_key", "b.column_name", "b.rule", "b.value_length")
 
 
-def bad_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per (stored row, broken rule) over every keyed table."""
-    parts = []
-    for table in PRIMARY_KEYS:
-        if table not in tables:
-            continue
-        parts.append(rule_listing(table, with_broken(table, tables[table])))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def load_verdict(table: str, df: DataFrame) -> DataFrame:
     """One row: ``rows_read`` and ``violations`` (rows breaking at least one rule)."""
     return with_broken(table, df).agg(

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.functions.documents import all_not_null, field_name, renamed_type, row_fields, to_document, to_json_text
+from docweave.functions.documents import all_not_null, field_name, renamed_type, row_fields, to_document
 
 
 @dataclass(frozen=True)
@@ -144,10 +144,6 @@ def with_references(
     return out.withColumn("document", to_document(doc_fields))
 
 
-def with_json(df: DataFrame, document: str = "document") -> DataFrame:
-    return df.withColumn("json_data", to_json_text(F.col(document)))
-
-
 def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The greatest full row of each key value, a deterministic pick among conflicting versions.
 
