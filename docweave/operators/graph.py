@@ -18,6 +18,13 @@ from pyspark.sql import types as T
 
 from docweave.model import FOREIGN, PRIMARY
 from docweave.session import checkpoint_root
+from docweave.sqlfiles import load
+
+# DuckDB statements of the key-graph results on the order-entry catalog.
+_KEY_GRAPH = load(__package__, "key_graph_edges.sql")
+CYCLIC_FOREIGN_KEYS_SQL = _KEY_GRAPH + load(__package__, "cyclic_foreign_keys.sql")
+TABLE_BUILD_LEVELS_SQL = _KEY_GRAPH + load(__package__, "table_build_levels.sql")
+TABLE_SHAPES_SQL = _KEY_GRAPH + load(__package__, "table_shapes.sql")
 
 
 def catalog_rows(catalog: DataFrame) -> DataFrame:
