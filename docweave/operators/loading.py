@@ -16,6 +16,11 @@ from pyspark.sql import types as T
 
 from docweave.functions.documents import key_text
 from docweave.limits import DECLARED_TYPES, MAX_LENGTH, PRIMARY_KEYS, not_null_columns
+from docweave.sqlfiles import load
+
+# DuckDB statements of the rule listing and of the whole-table load verdicts.
+DECLARED_RULE_BREAKS_SQL = load(__package__, "declared_rule_breaks.sql")
+TABLE_LOAD_VERDICTS_SQL = load(__package__, "table_load_verdicts.sql")
 
 BROKEN = T.ArrayType(
     T.StructType(

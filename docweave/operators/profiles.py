@@ -11,6 +11,10 @@ from pyspark.sql import types as T
 
 from docweave.functions.documents import key_text
 from docweave.limits import MAX_LENGTH
+from docweave.sqlfiles import load
+
+# DuckDB statement of the column profile of the keyed tables.
+COLUMN_STATISTICS_SQL = load(__package__, "column_statistics.sql")
 
 
 def column_profile(tables: Mapping[str, DataFrame], limits: Mapping[str, Mapping[str, int]] = MAX_LENGTH) -> DataFrame:
