@@ -25,6 +25,8 @@ _KEY_GRAPH = load(__package__, "key_graph_edges.sql")
 CYCLIC_FOREIGN_KEYS_SQL = _KEY_GRAPH + load(__package__, "cyclic_foreign_keys.sql")
 TABLE_BUILD_LEVELS_SQL = _KEY_GRAPH + load(__package__, "table_build_levels.sql")
 TABLE_SHAPES_SQL = _KEY_GRAPH + load(__package__, "table_shapes.sql")
+CATALOG_PROBLEMS_SQL = load(__package__, "catalog_problems.sql")
+RELATIONSHIP_FIELD_COLLISIONS_SQL = load(__package__, "relationship_field_collisions.sql")
 
 
 def catalog_rows(catalog: DataFrame) -> DataFrame:
