@@ -61,6 +61,11 @@ def to_document(fields: Iterable[Column]) -> Column:
     return F.struct(*fields)
 
 
+def to_object(df: DataFrame, columns: Sequence[str] | None = None, key_case: str = "upper") -> Column:
+    """A document struct of the whole row, or of the named columns in the given order."""
+    return to_document(row_fields(df, columns, key_case))
+
+
 def to_json_text(document: Column) -> Column:
     """Compact JSON text of a document struct, NULL fields left out."""
     return F.to_json(document, JSON_OPTIONS)

@@ -107,3 +107,21 @@ def embed_array(
     if key_column:
         out = out.withColumn(key_column, F.transform(F.col("__entries"), lambda x: x["k"][sort_by[0]]))
     return out.drop("__entries", "__base")
+
+
+def embed(
+    parent: DataFrame,
+    parent_key: Sequence[str],
+    child_docs: DataFrame,
+    child_fk: Sequence[str],
+    field: str,
+    shape: str = "pair",
+    sort_by: Sequence[str] | None = None,
+    key_case: str = "upper",
+) -> DataFrame:
+    """Embed child documents in pair shape (one per pair) or array shape (one per parent)."""
+    if shape == "pair":
+        return embed_pairs(parent, parent_key, child_docs, child_fk, field, key_case=key_case)
+    if shape == "array":
+        return embed_array(parent, parent_key, child_docs, child_fk, field, sort_by=sort_by or child_fk, key_case=key_case)
+    raise ValueError(f"shape must be 'pair' or 'array', not {shape!r}")

@@ -81,3 +81,30 @@ def load_verdict(table: str, df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(F.size("__broken") > 0, F.lit(1))).alias("violations"),
     )
+
+
+class RuleBroken(ValueError):
+    pass
+
+
+def load_table(df: DataFrame, table: str, by_position: bool = False) -> DataFrame:
+    """The source as the declared table: declared names and types, every rule enforced.
+
+    With ``by_position`` the source's columns are matched to the declared
+    columns in order, whatever their names. Any row that breaks a declared
+    length or NOT NULL rule makes the write or action fail, so the table
+    loads whole or not at all.
+    """
+    declared = list(DECLARED_TYPES[table])
+    if by_position:
+        if len(df.columns) != len(declared):
+            raise RuleBroken(f"{table}: {len(df.columns)} source columns for {len(declared)} declared")
+        df = df.select(*[F.col(src).alias(dst) for src, dst in zip(df.columns, declared)])
+    typed_rows = typed(table, df.select(*declared))
+    broken = broken_rules(table, typed_rows)
+    message = F.concat(
+        F.lit(f"{table}: row breaks "),
+        F.concat_ws(", ", F.transform(broken, lambda b: F.concat(b["column_name"], F.lit(" "), b["rule"]))),
+    )
+    # The guard is NULL for a clean row and raises for any other.
+    return typed_rows.where(F.when(F.size(broken) > 0, F.raise_error(message)).isNull())

@@ -137,3 +137,15 @@ def counted_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     obs = Observation()
     write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
     return int(obs.get["rows"])
+
+
+def audited_write(
+    log: RunLog,
+    process_name: str,
+    step: str,
+    docs: DataFrame,
+    write: Callable[[DataFrame], None],
+    collection: str | None = None,
+) -> dict:
+    """Write ``docs``, then log the step with the rows the write produced; log and raise on failure."""
+    return log.run_step(process_name, step, lambda: counted_write(docs, write), collection=collection)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter
 
 from golden import CATALOG_SCHEMA, catalog, tables
@@ -85,3 +86,17 @@ def test_catalog_checks(spark):
     problems = {(r["constraint_name"], r["problem"]) for r in G.key_model_check(spark, broken, tables(spark)).collect()}
     assert ("FK_BAD", "unknown_table") in problems
     assert ("FK_BAD", "bad_sequence") in problems
+
+
+def test_load_table_is_all_or_nothing(spark):
+    import pytest
+
+    from docweave.operators.loading import load_table
+
+    # Made-up area rows; the second name is longer than its declared 25 characters.
+    good = spark.createDataFrame([(1, "north", None)], "a bigint, b string, c string")
+    loaded = load_table(good, "area", by_position=True)
+    assert loaded.columns == ["ar_areakey", "ar_name", "ar_comment"] and loaded.count() == 1
+    bad = spark.createDataFrame([(1, "north", None), (2, "x" * 26, None)], "ar_areakey bigint, ar_name string, ar_comment string")
+    with pytest.raises(Exception, match="ar_name too_long"):
+        load_table(bad, "area").write.mode("overwrite").parquet(tempfile.mkdtemp(prefix="docweave-load-") + "/t")

@@ -133,3 +133,15 @@ def test_array_limit_raises_instead_of_truncating(spark):
         docs.collect()
     ok = with_references(t["buyer"], ["b_id"], [ChildKeys("sale", t["sale"], ("x_buyer",), ("x_no",))], max_array_len=2)
     assert sorted(len(r["sale"]) for r in ok.collect()) == [0, 1, 2]
+
+
+def test_embed_dispatches_on_shape(spark):
+    from docweave.functions.documents import to_object
+    from docweave.operators.embedding import embed
+
+    t = tables(spark)
+    towns = t["town"].withColumn("document", to_object(t["town"]))
+    pairs = embed(t["zone"], ["z_id"], towns, ["t_zone"], "town", shape="pair")
+    arrays = embed(t["zone"], ["z_id"], towns, ["t_zone"], "town", shape="array")
+    assert pairs.count() == 2 and arrays.count() == 2
+    assert sorted(len(r["document"]["TOWN"]) for r in arrays.collect()) == [0, 2]

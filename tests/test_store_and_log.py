@@ -112,3 +112,14 @@ def test_ids_continue_after_history(spark):
 
 # The made-up client above runs in Python workers, which cannot import test modules.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def test_audited_write_logs_the_written_count(spark):
+    from docweave.sources.runlog import audited_write
+
+    folder = tempfile.mkdtemp(prefix="docweave-log-")
+    log = RunLog(spark, os.path.join(folder, "log"))
+    out = os.path.join(folder, "out")
+    entry = audited_write(log, "mapping_run", "build c collection", _docs(spark, 17), lambda d: d.write.parquet(out), "c")
+    assert entry["documents"] == 17 and entry["execution_status"] == "Succeeded"
+    assert spark.read.parquet(out).count() == 17
