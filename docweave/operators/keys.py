@@ -22,14 +22,14 @@ from docweave.model import ForeignKey, KeyModel, resolve_columns
 from docweave.sqlfiles import load
 
 # DuckDB statements of what these checks return on the order-entry schema.
-_FK_VALUES = load(__package__, "foreign_key_values.sql")
+FOREIGN_KEY_VALUES_SQL = load(__package__, "foreign_key_values.sql")
 TABLE_ROW_COUNTS_SQL = load(__package__, "table_row_counts.sql")
-KEY_VIOLATIONS_SQL = _FK_VALUES + load(__package__, "key_violations.sql")
+KEY_VIOLATIONS_SQL = FOREIGN_KEY_VALUES_SQL + load(__package__, "key_violations.sql")
 REPEATED_KEYS_SQL = load(__package__, "repeated_keys.sql")
-ORPHAN_CHILD_ROWS_SQL = _FK_VALUES + load(__package__, "orphan_child_rows.sql")
-RELATIONSHIP_STATS_SQL = _FK_VALUES + load(__package__, "relationship_stats.sql")
-TOP_PARENTS_SQL = _FK_VALUES + load(__package__, "top_parents.sql")
-OVERSIZED_ARRAYS_SQL = _FK_VALUES + load(__package__, "oversized_arrays.sql")
+ORPHAN_CHILD_ROWS_SQL = FOREIGN_KEY_VALUES_SQL + load(__package__, "orphan_child_rows.sql")
+RELATIONSHIP_STATS_SQL = FOREIGN_KEY_VALUES_SQL + load(__package__, "relationship_stats.sql")
+TOP_PARENTS_SQL = FOREIGN_KEY_VALUES_SQL + load(__package__, "top_parents.sql")
+OVERSIZED_ARRAYS_SQL = FOREIGN_KEY_VALUES_SQL + load(__package__, "oversized_arrays.sql")
 
 Tables = Mapping[str, DataFrame]
 
