@@ -13,7 +13,12 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Joins broadcast a side only after adaptive execution has measured it: static
+# estimates from file sizes never decide, and anything above the measured
+# threshold stays a sort-merge join.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
