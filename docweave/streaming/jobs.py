@@ -68,7 +68,7 @@ def start_jsonl_import(
         bad = flagged.where(F.col("selected") & ~F.col("good")).select(
             F.col("el_collection").alias("collection"), "el_file", "el_lineno", F.col("el_line").alias("line")
         )
-        good.write.mode("overwrite").parquet(_batch_path(output, batch_id))
+        good.write.mode("overwrite").partitionBy("collection").parquet(_batch_path(output, batch_id))
         bad.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
         flagged.unpersist()
 
