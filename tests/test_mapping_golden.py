@@ -145,3 +145,18 @@ def test_embed_dispatches_on_shape(spark):
     arrays = embed(t["zone"], ["z_id"], towns, ["t_zone"], "town", shape="array")
     assert pairs.count() == 2 and arrays.count() == 2
     assert sorted(len(r["document"]["TOWN"]) for r in arrays.collect()) == [0, 2]
+
+
+def test_key_case_preserve_keeps_stored_names(spark):
+    from docweave.operators.references import ChildKeys, with_references
+
+    t = tables(spark)
+    docs = with_references(t["buyer"], ["b_id"], [ChildKeys("sale", t["sale"], ("x_buyer",), ("x_buyer", "x_no"))], key_case="preserve")
+    text = {r["b_id"]: r["j"] for r in docs.selectExpr("b_id", "to_json(document) AS j").collect()}
+    assert canonical(text[100]) == canonical('{"b_id":100,"b_town":10,"b_note":"vip","sale":[{"x_buyer":100,"x_no":1},{"x_buyer":100,"x_no":2}]}')
+
+
+def test_large_override_forces_reference(spark):
+    classes = {r["table_name"]: (r["strategy"], r["row_count"]) for r in M.classify(tables(spark), catalog(spark), 3, {"zone": "large"}).collect()}
+    assert classes["zone"] == ("reference", 2)
+    assert classes["town"][0] == "embed_root"
