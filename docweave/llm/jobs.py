@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import byte_bpe, decontamination, quality_rules, secret_scan, simhash, token_counts
+from docweave.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    line_dedup,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_counts,
+    url_filters,
+)
+from docweave.llm.scratch import share_code
 from docweave.sources.tables import read_table
 
 TOKEN_LIMIT = 4096
 
 
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    share_code(spark)
+    return read_table(spark, tables_dir, name)
+
+
 def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and how many of its characters fit into the token limit."""
-    table = token_counts.prefix_tokens(read_table(spark, tables_dir, "documents"), token_counts.read_model())
+    table = token_counts.prefix_tokens(_table(spark, tables_dir, "documents"), token_counts.read_model())
     counted = table.withColumn("n_tokens", token_counts.token_count("prefix_tokens"))
     return counted.select(
         "doc_id",
@@ -26,7 +43,7 @@ def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text statistics and whether the quality rules keep it."""
-    found = quality_rules.quality_verdicts(read_table(spark, tables_dir, "documents"))
+    found = quality_rules.quality_verdicts(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
 
 
@@ -43,17 +60,17 @@ def token_ids(docs: DataFrame) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document through the byte-level encoder and back."""
-    return token_ids(read_table(spark, tables_dir, "documents"))
+    return token_ids(_table(spark, tables_dir, "documents"))
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near-duplicates that it belongs to."""
-    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
 
 
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds passwords, keys and tokens."""
-    found = secret_scan.secret_report(read_table(spark, tables_dir, "documents"))
+    found = secret_scan.secret_report(_table(spark, tables_dir, "documents"))
     known = F.filter("found", lambda s: s["kind"] != "random")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
@@ -66,4 +83,34 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the share of each item that they hold."""
-    return decontamination.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return decontamination.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def _fold(folds: int, held: int) -> Column:
+    """Whether a document's id falls into the part that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document would be labelled good, learned from four fifths of the labels."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    scores = quality_classifier.quality_scores(docs, labels, _fold(5, 0))
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's most likely language, learned from three quarters of the documents."""
+    return language_id.languages(_table(spark, tables_dir, "documents"), _fold(4, 2))
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page by its URL. A page is labelled as the document with its id is: bad if that is
+    of low quality or toxic."""
+    labels = _table(spark, tables_dir, "labels")
+    bad = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return url_filters.url_verdicts(_table(spark, tables_dir, "pages"), bad)
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that an earlier document already has, with their places in the original texts."""
+    return line_dedup.repeated_passages(_table(spark, tables_dir, "documents"))

@@ -1,10 +1,13 @@
-"""Intermediate tables in the folder that every executor shares."""
+"""What jobs share with the executors: intermediate tables and this package's code."""
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from docweave.session import work_path
 
@@ -22,3 +25,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def field_type(df: DataFrame, column: str) -> str:
     """A column's type, as a schema string names it."""
     return df.schema[column].dataType.simpleString()
+
+
+_shared_with: set[str] = set()
+
+
+def share_code(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python processes import it by name."""
+    context = spark.sparkContext
+    if context.applicationId not in _shared_with:
+        root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+        context.addPyFile(shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="docweave-"), "docweave"), "zip", root, "docweave"))
+        _shared_with.add(context.applicationId)
