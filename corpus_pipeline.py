@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docweave.llm import byte_bpe, decontamination, quality_rules, secret_scan, simhash, token_counts
-from docweave.llm.scratch import stored
+from docweave.llm.scratch import share_code, stored
 from docweave.sources.tables import read_table
 
 
@@ -45,6 +45,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take the documents of ``tables_dir`` through every stage and return the last one's result."""
+    share_code(spark)
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
