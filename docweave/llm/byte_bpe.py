@@ -28,9 +28,9 @@ SPACES = "\\t-\\r\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u20
 PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^S\p{L}\p{N}]+|[S]+(?![^S])|[S]+".replace("S", SPACES)
 )
-SLICE_CHARS = 4_000_000
-KEPT_PIECES = 400_000
-QUERY_BYTES = 400_000
+SLICE_CHARS = 1_000_000
+KEPT_PIECES = 150_000
+QUERY_BYTES = 250_000
 # The recursion's work grows with the square of a piece's length. Longer pieces go to the tiktoken library.
 LONGEST_PIECE = 1_000
 
@@ -72,7 +72,7 @@ class ByteBpe:
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
         known = self.ranks.get
         merges = [
             (a << 32 | b, rank)
