@@ -32,8 +32,8 @@ from docweave.llm.scratch import field_type
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_WORDS = 600_000
-SLICE_CHARS = 4_000_000
+KEPT_WORDS = 300_000
+SLICE_CHARS = 1_500_000
 
 
 class PrefixCounter:
@@ -65,7 +65,7 @@ class PrefixCounter:
         """Whether the model keeps these two pieces apart when their texts stand side by side."""
         known = self.neighbours.get((left, right))
         if known is None:
-            if len(self.neighbours) > 2_000_000:
+            if len(self.neighbours) > 500_000:
                 self.neighbours.clear()
             # The line feed keeps the space that the model puts before a text away from the pair.
             text = "\n" + (self.names[left] + self.names[right]).replace(SPACE, " ")
