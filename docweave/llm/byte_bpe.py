@@ -29,7 +29,7 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^S\p{L}\p{N}]+|[S]+(?![^S])|[S]+".replace("S", SPACES)
 )
 SLICE_CHARS = 1_000_000
-KEPT_PIECES = 150_000
+KEPT_PIECES = 300_000
 QUERY_BYTES = 250_000
 # The recursion's work grows with the square of a piece's length. Longer pieces go to the tiktoken library.
 LONGEST_PIECE = 1_000
@@ -84,7 +84,7 @@ class ByteBpe:
         self._table("merges", pair=pair, rank=rank)
         # DuckDB joins strings, not binary values: a byte becomes the character of its number plus 256.
         chars = [token.decode("latin-1").translate(TO_CHARS) for token in self.ranks]
-        self._table("vocabulary", token=np.array([*self.ranks.values()], np.int64), chars=pa.array(chars))
+        self._table("vocabulary", token=np.array([*self.ranks.values()], np.int32), chars=pa.array(chars))
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -140,8 +140,7 @@ class ByteBpe:
             if self.unsafe_space(text):
                 split.append(self.find(text))
             else:
-                first, *rest = text.split(" ")
-                split.append([first, *[" " + word for word in rest]])
+                split.append(text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.find(text))
         if len(self.words) > KEPT_PIECES or len(self.pieces) > KEPT_PIECES:
             self.words.clear()
             self.pieces.clear()
@@ -154,18 +153,17 @@ class ByteBpe:
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that each list of token ids stands for."""
-        lengths = np.array([len(x) // 4 for x in ids], np.int64)
-        tokens = np.frombuffer(b"".join(ids), "<u4").astype(np.int64)
-        text = np.repeat(np.arange(len(ids)), lengths)
-        found = self._query(DECODE, "ids", text=text, place=np.arange(len(tokens)), token=tokens)
+        tokens = np.frombuffer(b"".join(ids), "<i4")
+        text = np.repeat(np.arange(len(ids), dtype=np.int32), [len(x) // 4 for x in ids])
+        found = self._query(DECODE, "ids", text=text, place=np.arange(len(tokens), dtype=np.int32), token=tokens)
         decoded = [b""] * len(ids)
         for at, chars in zip(found["text"].to_pylist(), found["chars"].to_pylist()):
-            decoded[at] = chars.translate(FROM_CHARS).encode("latin-1")
+            # The lower half of each character's 16 bits is the byte.
+            decoded[at] = chars.encode("utf-16-le")[::2]
         return decoded
 
 
 TO_CHARS = {byte: byte + 256 for byte in range(256)}
-FROM_CHARS = {byte + 256: byte for byte in range(256)}
 
 _coders: dict[int, ByteBpe] = {}
 
