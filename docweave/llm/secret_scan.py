@@ -32,9 +32,9 @@ ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 N = len(ALPHABET) + 1
 NUMBER = np.zeros(256, np.int64)
 NUMBER[list(ALPHABET)] = range(1, N)
-PRIOR = 20.0  # added to every count of a pair, so that no pair is impossible
+PRIOR = 20.0  # the weight of single characters' shares beside the counts of pairs, so that no pair is impossible
 # Mean log-likelihood ratio for each pair of characters, in nats, from which a string counts as random.
-MIN_RATIO = 0.8
+MIN_RATIO = 3.0
 
 
 def known_secrets(text: bytes) -> list[tuple[int, int, int, int]]:
@@ -81,11 +81,15 @@ def train(samples: DataFrame) -> np.ndarray:
     The table has at most two rows for each of the alphabet's pairs, whatever the corpus. Without samples all
     pairs are equally likely in both models, and no string counts as random.
     """
-    counts = np.full((2, N * N), PRIOR)
+    counts = np.zeros((2, N * N))
     for secret, pair, n in samples.select("secret", "pair", "n").collect():
         counts[int(secret), pair] += max(n, 0)
-    chances = np.log(counts.reshape(2, N, N) / counts.reshape(2, N, N).sum(axis=2, keepdims=True))
-    return (chances[1] - chances[0]).astype(np.float32)
+    counts = counts.reshape(2, N, N)
+    single = counts.sum(axis=1, keepdims=True) + 1
+    chances = (counts + PRIOR * single / single.sum(axis=2, keepdims=True)) / (counts.sum(axis=2, keepdims=True) + PRIOR)
+    # Secrets of formats that the sample lacks may have any character after any other.
+    chances[1] = (chances[1] + 1 / N) / 2
+    return np.log(chances[1] / chances[0]).astype(np.float32)
 
 
 def find_secrets(text: bytes, model: np.ndarray) -> list[tuple[int, int, int]]:
