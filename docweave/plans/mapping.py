@@ -8,12 +8,12 @@ is one row per table, so it is collected to plan the documents:
 * ``reference`` tables get one key array per referencing foreign key;
 * small parents become ``embed_root`` collections, with small child parents
   (``embedded``) nested inside along acyclic edges and every other child
-  as a key array; an ``embedded`` table gets no collection of its own.
+    as a key array. An ``embedded`` table's own collection holds only the rows
+  that no parent has nested, so every row is in some document.
 
-Children are built before parents, to any depth. A parent with one embedded
-child embeds it in *pair* shape (one document per parent-child pair, as the
-reference writes it) unless ``shape="array"``; a parent with several embedded
-children always uses arrays, since pairs of siblings would multiply.
+Children are built before parents, to any depth, and nest in arrays. With
+``shape="pair"``, a parent with one embedded child gives one document for each
+pair instead, and none if it has no child.
 Self-references and foreign keys on a cycle only ever become key arrays,
 and a child table without a primary key contributes no array.
 """
@@ -42,7 +42,7 @@ class Plan:
     strategy: dict[str, str]
     embedded_in: dict[str, list[str]]
     cyclic: set[str]
-    shape: str = "pair"
+    shape: str = "array"
     key_case: str = "upper"
     max_array_len: int | None = None
     _docs: dict[str, DataFrame] = field(default_factory=dict)
@@ -92,7 +92,7 @@ def make_plan(
     catalog: DataFrame,
     threshold: int = 10_000,
     overrides: Mapping[str, str] | None = None,
-    shape: str = "pair",
+    shape: str = "array",
     key_case: str = "upper",
     max_array_len: int | None = None,
 ) -> tuple[Plan, DataFrame]:
@@ -169,11 +169,25 @@ def reference_collections(plan: Plan) -> dict[str, DataFrame]:
     }
 
 
+def unheld(plan: Plan, table: str) -> DataFrame:
+    """Documents of an embedded table that no parent nests: their key is NULL or unknown in every one."""
+    docs = documents(plan, table, embed=True)
+    for fk in plan.model.foreign_keys:
+        if fk.table == table and plan.embeds(fk) and fk.ref_table in plan.tables:
+            keys = [f"__p_{i}" for i in range(len(plan.pk(fk.ref_table)))]
+            parents = plan.tables[fk.ref_table].select(*[F.col(c).alias(k) for c, k in zip(plan.pk(fk.ref_table), keys)])
+            same = reduce(lambda a, b: a & b, [F.col(c) == F.col(k) for c, k in zip(plan.fk_in_pk_order(fk), keys)])
+            docs = docs.join(parents, same, "left_anti")
+    return docs
+
+
 def embedded_collections(plan: Plan) -> dict[str, DataFrame]:
+    """Small roots with what they nest, and of each embedded table the rows that are in none of them."""
+    build = {"embed_root": lambda table: documents(plan, table, embed=True), "embedded": lambda table: unheld(plan, table)}
     return {
-        table: _collection(table, documents(plan, table, embed=True))
+        table: _collection(table, build[strategy](table))
         for table, strategy in sorted(plan.strategy.items())
-        if strategy == "embed_root" and table in plan.tables
+        if strategy in build and table in plan.tables
     }
 
 

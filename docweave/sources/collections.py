@@ -1,7 +1,7 @@
 """Materialising collections.
 
-``write_collection`` replaces a collection's Parquet folder and reads it back,
-so later steps start from the written data rather than recomputing the plan.
+``write_collection`` writes a collection's next version and reads it back, so
+later steps start from the written data rather than recomputing the plan.
 ``replace_table`` swaps a catalog table to freshly written data in one
 metadata step: the new version goes to its own folder, and only then does the
 table's location move, so readers see the old rows or the new ones, never a
@@ -15,9 +15,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def new_version(path: str) -> str:
+    """A folder of its own for each write, so that what was read from earlier ones stays readable."""
+    return f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
+
+
 def write_collection(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    location = new_version(path)
+    df.write.parquet(location)
+    return df.sparkSession.read.parquet(location)
 
 
 def _quote(name: str) -> str:
@@ -27,7 +33,7 @@ def _quote(name: str) -> str:
 def replace_table(df: DataFrame, table: str, root: str) -> DataFrame:
     """Write ``df`` as a new version under ``root`` and point ``table`` at it."""
     spark: SparkSession = df.sparkSession
-    location = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    location = new_version(root)
     df.write.mode("errorifexists").parquet(location)
     name = _quote(table)
     if spark.catalog.tableExists(table):

@@ -41,7 +41,6 @@ SCHEMA = T.StructType(
 
 SUCCEEDED = "Succeeded"
 FAILED = "Failed"
-STACK_LIMIT = 500
 
 
 @dataclass
@@ -108,11 +107,11 @@ class RunLog:
             "documents": documents,
         }
         if error is not None:
-            row["error_code"] = type(error).__name__[:50]
+            row["error_code"] = type(error).__name__
             state = getattr(error, "getSqlState", None)
             row["error_state"] = (state() if callable(state) else None) or "P0000"
-            row["error_message"] = str(error)[:STACK_LIMIT]
-            row["error_stack_text"] = "".join(traceback.format_exception(error))[:STACK_LIMIT]
+            row["error_message"] = str(error)
+            row["error_stack_text"] = "".join(traceback.format_exception(error))
         self.spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
         return row
 

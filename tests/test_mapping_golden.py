@@ -36,7 +36,7 @@ def test_threshold_boundary(spark):
 
 
 def test_pair_shape_drops_childless_parents(spark):
-    plan, _ = M.make_plan(tables(spark), catalog(spark), threshold=3)
+    plan, _ = M.make_plan(tables(spark), catalog(spark), threshold=3, shape="pair")
     zone = M.embedded_collections(plan)["zone"]
     assert _docs(zone) == _expected(ZONE_PAIRS)
 
@@ -50,7 +50,7 @@ def test_array_shape_keeps_childless_parents(spark):
 def test_reference_and_independent(spark):
     plan, _ = M.make_plan(tables(spark), catalog(spark), threshold=3)
     everything = M.map_schema(plan)
-    assert set(everything) == {"zone", "buyer", "shop", "sale"}
+    assert set(everything) == {"zone", "town", "buyer", "shop", "sale"}
     assert _docs(everything["buyer"]) == _expected(BUYERS)
     assert _docs(everything["shop"]) == _expected(SHOPS)
     assert len(_docs(everything["sale"])) == 3
@@ -109,7 +109,7 @@ def test_chain_of_small_parents_nests_fully(spark):
     # At threshold 4 zone, town and buyer are all small: buyer nests in town, town in zone.
     plan, _ = M.make_plan(tables(spark), catalog(spark), threshold=4, shape="array")
     collections = M.map_schema(plan)
-    assert set(collections) == {"zone", "shop", "sale"}
+    assert set(collections) == {"zone", "town", "buyer", "shop", "sale"}
     docs = {r["json_data"] for r in collections["zone"].collect()}
     north = next(canonical(d) for d in docs if '"Z_ID":1' in d)
     expected = canonical(
