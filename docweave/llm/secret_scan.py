@@ -34,7 +34,7 @@ NUMBER = np.zeros(256, np.int64)
 NUMBER[list(ALPHABET)] = range(1, N)
 PRIOR = 20.0  # the weight of single characters' shares beside the counts of pairs, so that no pair is impossible
 # Mean log-likelihood ratio for each pair of characters, in nats, from which a string counts as random.
-MIN_RATIO = 3.0
+MIN_RATIO = 2.0
 
 
 def known_secrets(text: bytes) -> list[tuple[int, int, int, int]]:
