@@ -27,8 +27,8 @@ HEX = re.compile(rb"[0-9a-f]{32,}")
 # Strings that may be random: letters, digits and the other characters of base64 and its variant for URLs.
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_-]{20,}")
 
-# Characters of secrets by number; 0 is any other character, which also stands before and after a word.
-ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+# Letters and digits by number. 0 is any other character: it parts the words of an identifier like those of a text.
+ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 N = len(ALPHABET) + 1
 NUMBER = np.zeros(256, np.int64)
 NUMBER[list(ALPHABET)] = range(1, N)
@@ -56,17 +56,19 @@ def pair_counts(text: bytes) -> np.ndarray:
 def labelled_pairs(docs: DataFrame, text: str = "text") -> DataFrame:
     """Counts of character pairs over all documents: (secret, pair, n), one row per pair.
 
-    Values of known formats are the sample of secrets, and the rest of each text is that of ordinary writing.
+    Values of known formats are the sample of secrets. The sample of ordinary writing is each text without
+    the long strings that are to be judged.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, N * N), np.int64)
         for batch in batches:
             for value in batch.column(0).fill_null(b"").to_pylist():
-                total[0] += pair_counts(value) if len(value) < 100_000 else sum(pair_counts(value[i : i + 100_000]) for i in range(0, len(value), 100_000))
+                rest = CANDIDATE.sub(b" ", value)
+                for at in range(0, len(rest), 100_000):
+                    total[0] += pair_counts(rest[at : at + 100_000])
                 for _, end, _, start in known_secrets(value):
-                    pairs = pair_counts(value[start:end])
-                    total += np.array([-pairs, pairs])
+                    total[1] += pair_counts(value[start:end])
         secret, pair = np.nonzero(total)
         columns = [pa.array(secret == 1), pa.array(pair, pa.int64()), pa.array(total[secret, pair], pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["secret", "pair", "n"])
