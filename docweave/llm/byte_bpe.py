@@ -29,7 +29,7 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^S\p{L}\p{N}]+|[S]+(?![^S])|[S]+".replace("S", SPACES)
 )
 SLICE_CHARS = 1_000_000
-KEPT_PIECES = 300_000
+KEPT_PIECES = 600_000
 QUERY_BYTES = 250_000
 # The recursion's work grows with the square of a piece's length. Longer pieces go to the tiktoken library.
 LONGEST_PIECE = 1_000
