@@ -5,8 +5,8 @@ one row per foreign-key value with its row count (a partial aggregate on each
 map task, so a hot key ships one count per task), and only those per-key
 counts meet the parent's keys. Joins therefore see unique keys on both sides,
 and skew in the child never reaches a join task. The one exception is
-``orphan_rows``, which must return child rows; its anti join relies on
-adaptive execution to split a skewed partition.
+``orphan_rows``, which must return child rows; it stores the orphan keys first
+and broadcasts them if they are few.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions.documents import all_not_null, any_null, key_text
 from docweave.model import ForeignKey, KeyModel, resolve_columns
+from docweave.sources.collections import write_collection
 from docweave.sqlfiles import load
 
 # DuckDB statements of what these checks return on the order-entry schema.
@@ -33,6 +34,9 @@ OVERSIZED_ARRAYS_SQL = FOREIGN_KEY_VALUES_SQL + load(__package__, "oversized_arr
 
 Tables = Mapping[str, DataFrame]
 
+# Orphan key values that one broadcast may hold: some tens of megabytes.
+BROADCAST_KEYS = 500_000
+
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -187,31 +191,31 @@ def duplicate_keys(tables: Tables, model: KeyModel) -> DataFrame:
     return _union(parts)
 
 
-def orphan_rows(tables: Tables, model: KeyModel) -> DataFrame:
+def orphan_rows(tables: Tables, model: KeyModel, path: str) -> DataFrame:
     """Each child row whose non-NULL foreign key matches no parent row.
 
-    Orphan key values are found first from per-key child counts, so only
-    aggregated keys meet the parent's keys; the child rows are then matched
-    against that set of orphan values, which adaptive execution broadcasts
-    when it is small, so the child table is not shuffled by a skewed key.
+    Orphan key values come from per-key counts and are written under ``path`` first. Child rows then meet
+    them in one join. Up to BROADCAST_KEYS values are broadcast, so child rows don't move; with more, both
+    sides are shuffled and adaptive execution splits skewed partitions.
     """
     bound = Bound(tables, model)
-    parts = []
+    orphans, rows = [], []
     for fk in bound.foreign_keys():
-        cols, ref_cols = bound.fk(fk)
-        child = bound.df(fk.table)
-        child_pk = bound.pk(fk.table) if fk.table in model.primary_keys else cols
+        cols, _ = bound.fk(fk)
         keys = _keys(len(cols))
-        orphan_keys = bound.child_counts(fk).join(bound.parent_counts(fk).select(*keys), keys, "left_anti").select(*keys)
-        rows = child.where(all_not_null(cols)).select(
-            *[F.col(c).alias(k) for c, k in zip(cols, keys)],
-            key_text(child_pk, null_as_empty=True).alias("child_key"),
-            key_text(cols).alias("parent_key"),
-        )
-        parts.append(
-            rows.join(orphan_keys, keys, "left_semi").select(F.lit(fk.name).alias("constraint_name"), "child_key", "parent_key")
+        name, text = F.lit(fk.name).alias("constraint_name"), lambda names: F.array(*[F.col(c).cast("string") for c in names]).alias("key")
+        unmatched = bound.child_counts(fk).join(bound.parent_counts(fk).select(*keys), keys, "left_anti")
+        orphans.append(unmatched.select(name, text(keys)))
+        child_pk = bound.pk(fk.table) if fk.table in model.primary_keys else cols
+        rows.append(
+            bound.df(fk.table)
+            .where(all_not_null(cols))
+            .select(name, text(cols), key_text(child_pk, null_as_empty=True).alias("child_key"), key_text(cols).alias("parent_key"))
         )
-    return _union(parts)
+    found = write_collection(_union(orphans), path)
+    few = found.count() <= BROADCAST_KEYS
+    joined = _union(rows).join(F.broadcast(found) if few else found, ["constraint_name", "key"], "left_semi")
+    return joined.select("constraint_name", "child_key", "parent_key")
 
 
 def relationship_profile(tables: Tables, model: KeyModel) -> DataFrame:

@@ -9,9 +9,9 @@ before the shuffle, so a hot parent key ships one partial list per task rather
 than one record per child row.
 
 A document holds its whole array in one row; the array cannot be split across
-tasks without splitting the document. ``max_array_len`` lets a run fail before
-writing when an array would exceed what the store accepts, and arrays are
-never truncated.
+tasks without splitting the document. With ``max_array_len`` child rows are
+counted per key first, and a run stops before any array is built if one would
+exceed what the store accepts. Arrays are never truncated.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ class ChildKeys:
         return self.as_objects if self.as_objects is not None else len(self.elements) > 1
 
 
-def key_arrays(spec: ChildKeys, out_key: Sequence[str], column: str, max_array_len: int | None = None) -> DataFrame:
+def key_arrays(spec: ChildKeys, out_key: Sequence[str], column: str) -> DataFrame:
     """Child rows grouped by foreign key: ``out_key`` columns plus an array column.
 
     Rows with a NULL key part match no parent and are dropped first. The array
@@ -74,22 +74,23 @@ def key_arrays(spec: ChildKeys, out_key: Sequence[str], column: str, max_array_l
     grouped = child.groupBy(*[F.col(fk).alias(k) for fk, k in zip(spec.fk_columns, out_key)]).agg(
         collected.alias(column)
     )
-    if max_array_len is not None:
-        grouped = grouped.withColumn(
-            column,
-            F.when(
-                F.size(column) > max_array_len,
-                F.raise_error(
-                    F.concat(
-                        F.lit(f"{spec.name}: key array longer than {max_array_len} for parent key "),
-                        F.concat_ws("|", *[F.col(k).cast("string") for k in out_key]),
-                    )
-                ),
-            ).otherwise(F.col(column)),
-        )
     return grouped
 
 
+class ArrayTooLong(ValueError):
+    pass
+
+
+def check_array_lengths(parent: DataFrame, parent_key: Sequence[str], spec: ChildKeys, limit: int) -> None:
+    """Raise ``ArrayTooLong`` if a parent has more than ``limit`` child rows. Runs at once, on counts alone."""
+    child = spec.child.dropDuplicates() if spec.dedupe else spec.child
+    counts = child.where(all_not_null(spec.fk_columns)).groupBy(*[F.col(fk).alias(k) for fk, k in zip(spec.fk_columns, parent_key)]).agg(F.count("*").alias("__n"))
+    found = counts.where(F.col("__n") > limit).join(parent.select(*parent_key), list(parent_key), "left_semi").first()
+    if found is not None:
+        key = "|".join(str(found[k]) for k in parent_key)
+        raise ArrayTooLong(f"{spec.name}: key array longer than {limit} for parent key {key}: {found['__n']} rows")
+
+
 def with_references(
     parent: DataFrame,
     parent_key: Sequence[str],
@@ -104,7 +105,8 @@ def with_references(
     (named by ``ChildKeys.field`` or the child name, lower case, with
     lower-case struct fields) and a ``document`` struct: the parent's fields,
     then the arrays, all names in ``key_case``. Childless parents get ``[]``
-    (or ``[{}]`` with ``empty_placeholder``).
+    (or ``[{}]`` with ``empty_placeholder``). With ``max_array_len`` the call
+    raises ``ArrayTooLong`` if an array would be longer.
     """
     if dedupe:
         parent = parent.dropDuplicates()
@@ -116,7 +118,9 @@ def with_references(
         if column in parent_columns or column in array_columns:
             raise ValueError(f"relationship field {column!r} collides with a column of the parent")
         keys = [f"__k{i}_{j}" for j in range(len(parent_key))]
-        grouped = key_arrays(spec, keys, column, max_array_len)
+        if max_array_len is not None:
+            check_array_lengths(parent, parent_key, spec, max_array_len)
+        grouped = key_arrays(spec, keys, column)
         # Joined by unique column names, so a self-reference (a table that is
         # its own child) resolves without ambiguity.
         cond = None

@@ -28,10 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from docweave.functions.documents import document_field, row_fields, to_document, to_json_text
-from docweave.operators.exports import judged
 from docweave.operators.references import one_row_per_key
 from docweave.operators.runlog import normalized_status
 from docweave.session import path_exists
+from docweave.sources.jsonl import sorted_out
 
 
 def _trigger(writer, available_now: bool):
@@ -58,16 +58,9 @@ def start_jsonl_import(
     lines = reader.parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = judged(batch).persist()
-        good = flagged.where("good").select(
-            F.col("el_collection").alias("collection"),
-            "el_file",
-            "el_lineno",
-            F.to_json(F.col("parsed")).alias("json_data"),
-        )
-        bad = flagged.where(F.col("selected") & ~F.col("good")).select(
-            F.col("el_collection").alias("collection"), "el_file", "el_lineno", F.col("el_line").alias("line")
-        )
+        flagged = sorted_out(batch).persist()
+        good = flagged.where("good").drop("good")
+        bad = flagged.where(~F.col("good")).select("collection", "el_file", "el_lineno", F.col("json_data").alias("line"))
         good.write.mode("overwrite").partitionBy("collection").parquet(_batch_path(output, batch_id))
         bad.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
         flagged.unpersist()

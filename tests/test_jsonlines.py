@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docweave.functions.jsonlines import is_blank, is_json_object
-from docweave.sources.jsonl import MalformedLine, export_jsonl, import_documents, import_with_quarantine, read_jsonl, read_lines
+from docweave.sources.jsonl import export_jsonl, import_documents, read_jsonl, read_lines, sorted_out
 
 # Made-up lines for the test, several deliberately malformed.
 CASES = [
@@ -57,11 +57,10 @@ def test_selection_and_quarantine(spark):
         ("c", "c/e.json", 0, None),
         ("c", "c/d.JSON", 1, '{"K":4}'),
     ]
-    good, bad = import_with_quarantine(_lines(spark, rows))
-    assert sorted(r["el_lineno"] for r in good.collect()) == [1]
-    assert [(r["el_file"], r["el_lineno"]) for r in bad.collect()] == [("c/a.json", 3)]
-    with pytest.raises(MalformedLine, match="c/a.json line 3"):
-        import_documents(_lines(spark, rows))
+    found = sorted_out(_lines(spark, rows)).collect()
+    assert sorted((r["el_file"], r["el_lineno"], r["good"]) for r in found) == [("c/a.json", 1, True), ("c/a.json", 3, False)]
+    with pytest.raises(Exception, match="malformed JSON line in c/a.json line 3"):
+        import_documents(_lines(spark, rows)).collect()
 
 
 def test_export_round_trip_is_lossless(spark):

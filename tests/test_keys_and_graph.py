@@ -21,11 +21,11 @@ def test_check_keys_golden(spark):
     assert sum(r["violations"] for r in rows.values()) == 1
 
 
-def test_orphans_and_duplicates(spark):
+def test_orphans_and_duplicates(spark, tmp_path):
     t = tables(spark)
     t["sale"] = spark.createDataFrame([(100, 1), (100, 1), (105, 1), (None, 2)], "x_buyer int, x_no int")
     model = KeyModel.from_catalog(catalog(spark))
-    orphans = [(r["constraint_name"], r["child_key"], r["parent_key"]) for r in K.orphan_rows(t, model).collect()]
+    orphans = [(r["constraint_name"], r["child_key"], r["parent_key"]) for r in K.orphan_rows(t, model, str(tmp_path)).collect()]
     assert sorted(orphans) == [("FK_SALE_BUYER", "105|1", "105"), ("FK_SHOP_TOWN", "201", "99")]
     dups = [(r["table_name"], r["key_value"], r["rows"], r["versions"]) for r in K.duplicate_keys(t, model).collect()]
     assert dups == [("sale", "100|1", 2, 1)]

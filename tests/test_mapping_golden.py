@@ -125,12 +125,12 @@ def test_chain_of_small_parents_nests_fully(spark):
 def test_array_limit_raises_instead_of_truncating(spark):
     import pytest
 
-    from docweave.operators.references import ChildKeys, with_references
+    from docweave.operators.references import ArrayTooLong, ChildKeys, with_references
 
     t = tables(spark)
-    docs = with_references(t["buyer"], ["b_id"], [ChildKeys("sale", t["sale"], ("x_buyer",), ("x_no",))], max_array_len=1)
-    with pytest.raises(Exception, match="longer than 1"):
-        docs.collect()
+    # The call itself raises: no plan that collects an array exists yet.
+    with pytest.raises(ArrayTooLong, match="longer than 1"):
+        with_references(t["buyer"], ["b_id"], [ChildKeys("sale", t["sale"], ("x_buyer",), ("x_no",))], max_array_len=1)
     ok = with_references(t["buyer"], ["b_id"], [ChildKeys("sale", t["sale"], ("x_buyer",), ("x_no",))], max_array_len=2)
     assert sorted(len(r["sale"]) for r in ok.collect()) == [0, 1, 2]
 

@@ -11,13 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from docweave.sources.runlog import RunLog, StepFailed
-from docweave.sources.store import (
-    DirectoryStore,
-    DirectoryStoreAdmin,
-    directory_store_factory,
-    insert_documents,
-    upsert_documents,
-)
+from docweave.sources.store import FolderStore, ServerStore
 
 
 def _docs(spark, n, parts=4):
@@ -26,45 +20,55 @@ def _docs(spark, n, parts=4):
     )
 
 
-def test_insert_sends_each_document_once_in_bounded_batches(spark):
-    root = tempfile.mkdtemp(prefix="docweave-store-")
-    sent, batches = insert_documents(_docs(spark, 1003), "c", directory_store_factory(root), batch_size=100)
-    assert sent == 1003
-    assert batches >= 11
-    admin = DirectoryStoreAdmin(spark, DirectoryStore(root))
-    stored = admin.contents("c")
-    assert stored.count() == 1003
-    assert stored.select("json_data").distinct().count() == 1003
-    folder = os.path.join(DirectoryStore(root).generation_path("c"), "inserts")
-    for name in os.listdir(folder):
-        with open(os.path.join(folder, name), encoding="utf-8") as f:
-            assert len(f.read().splitlines()) <= 100
+def test_insert_adds_each_document_once_in_bounded_batches(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path), batch_size=100)
+    sent, batches = store.insert(_docs(spark, 1003), "c")
+    assert sent == 1003 and batches >= 11
+    assert store.insert(_docs(spark, 5), "c")[0] == 5
+    assert store.count("c") == 1008 and store.contents("c").select("json_data").distinct().count() == 1003
 
 
-def test_retried_batches_replace_their_first_copy(spark):
-    root = tempfile.mkdtemp(prefix="docweave-store-")
-    store = DirectoryStore(root)
-    store.insert_many("c", ['{"K":1}', '{"K":2}'], batch_key="t-000000-000000")
-    store.insert_many("c", ['{"K":1}', '{"K":2}'], batch_key="t-000000-000000")
-    assert DirectoryStoreAdmin(spark, store).count("c") == 2
-
-
-def test_upsert_is_idempotent(spark):
-    root = tempfile.mkdtemp(prefix="docweave-store-")
+def test_upsert_is_idempotent_and_the_last_one_counts(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
     docs = _docs(spark, 50).unionByName(_docs(spark, 50))
     for _ in range(3):
-        upsert_documents(docs, "c", "k", directory_store_factory(root))
-    stored = DirectoryStoreAdmin(spark, DirectoryStore(root)).contents("c")
-    assert stored.count() == 50
-    assert stored.select("_id").distinct().count() == 50
+        store.upsert(docs, "c", "k")
+    assert store.count("c") == 50
+    store.upsert(_docs(spark, 1).withColumn("json_data", F.lit("{}")), "c", "k")
+    assert store.contents("c").where("_id = 0").collect() == [(0, "{}")] and store.count("c") == 50
+
+
+def test_drop_starts_empty(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    store.insert(_docs(spark, 10), "c")
+    store.drop("c")
+    assert store.count("c") == 0 and store.count("never written") == 0
+
+
+class Counting:
+    """A made-up store client that takes at most ten documents at once."""
+
+    def insert_many(self, collection, documents):
+        assert len(documents) <= 10
+        return len(documents)
+
+    def replace_many(self, collection, ids, documents):
+        assert len(ids) == len(set(ids)) == len(documents)
+        return len(documents)
+
+    def count(self, collection):
+        return 7
+
+    def close(self):
+        pass
 
 
-def test_drop_starts_empty(spark):
-    root = tempfile.mkdtemp(prefix="docweave-store-")
-    insert_documents(_docs(spark, 10), "c", directory_store_factory(root))
-    admin = DirectoryStoreAdmin(spark, DirectoryStore(root))
-    admin.drop("c")
-    assert admin.count("c") == 0
+def test_servers_get_bounded_batches(spark):
+    store = ServerStore(Counting, batch_size=10)
+    sent, batches = store.insert(_docs(spark, 103), "c")
+    assert sent == 103 and batches >= 11
+    assert store.upsert(_docs(spark, 20).unionByName(_docs(spark, 20)), "c", "k")[0] == 20
+    assert store.count("c") == 7
 
 
 class Flaky:
@@ -73,7 +77,7 @@ class Flaky:
     def __init__(self):
         self.calls = 0
 
-    def insert_many(self, collection, documents, batch_key=None):
+    def insert_many(self, collection, documents):
         self.calls += 1
         if self.calls == 2:
             raise ConnectionError("store unavailable")
@@ -94,7 +98,7 @@ def test_failed_step_is_logged_then_raised(spark):
         log.run_step(
             "import_run",
             "import c collection",
-            lambda: insert_documents(_docs(spark, 30, parts=1), "c", Flaky, batch_size=10)[0],
+            lambda: ServerStore(Flaky, batch_size=10).insert(_docs(spark, 30, parts=1), "c")[0],
             "c",
         )
     rows = log.read().orderBy("process_id").collect()
