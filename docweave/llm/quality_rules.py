@@ -88,6 +88,13 @@ def _levels() -> Column:
     )
 
 
+def _beside_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with what ``groups``, a stored table, has for their group. One group holds all rows, so unless
+    there are too many groups to broadcast, rows stay where they are."""
+    few = groups.count() <= BROADCAST_GROUPS
+    return rows.join(F.broadcast(groups) if few else groups, ["level", "group"])
+
+
 def fit(rows: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """Estimates from ``rows`` of lang, source and v: one row per lang and source with its centre and whitening.
 
@@ -108,9 +115,9 @@ def fit(rows: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
         "estimates",
     )
     for _ in range(ROUNDS):
-        near = each.join(estimates, keys).select(*keys, "v", _squared_distance("v", "centre", "whitening").alias("d"))
-        limits = near.groupBy(keys).agg(F.percentile_approx("d", CORE, 1000).alias("limit"))
-        core = near.join(limits, keys).where(F.col("d") <= F.col("limit"))
+        near = _beside_group(each, estimates).select(*keys, "v", _squared_distance("v", "centre", "whitening").alias("d"))
+        limits = stored(near.groupBy(keys).agg(F.percentile_approx("d", CORE, 1000).alias("limit")), "estimates")
+        core = _beside_group(near, limits).where(F.col("d") <= F.col("limit"))
         sums = core.groupBy(keys).agg(
             F.count("*").alias("n"),
             F.array(*[F.sum(F.col("v")[i]) for i in range(P)]).alias("sums"),
@@ -121,7 +128,7 @@ def fit(rows: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
             "estimates",
         )
     # The core spreads less than its group. Widen it until the group's median distance is that of a normal one.
-    near = each.join(estimates, keys).select(*keys, _squared_distance("v", "centre", "whitening").alias("d"))
+    near = _beside_group(each, estimates).select(*keys, _squared_distance("v", "centre", "whitening").alias("d"))
     wide = near.groupBy(keys).agg(F.sqrt(F.greatest(F.percentile_approx("d", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(1.0))).alias("wide"))
     estimates = estimates.join(wide, keys).withColumn("whitening", F.transform("whitening", lambda x: x / F.col("wide")))
     groups = rows.select("lang", "source").distinct().select("lang", "source", member)
