@@ -1,14 +1,18 @@
 """Passages that repeat across documents, found line by line.
 
-Texts are cut into lines, and long lines at the ends of sentences. Every unit is
-normalised and hashed, and equal digests are grouped over the whole corpus. The
-earliest occurrence stays. Later ones are removed where they form a passage of
-MIN_WORDS words or more in a row, so common short lines stay in place.
+Texts are cut into lines, and lines into pieces: at the ends of sentences, and in
+between at words whose hashes are the lowest around. Such places depend only on
+the words nearby in the sentence, so a passage that was copied from the middle of a sentence is
+cut as the original is. Every line and piece is normalised and hashed, and equal
+digests are grouped over the whole corpus. The earliest occurrence stays. Later
+ones are removed: whole lines of any length, and parts of lines where the pieces
+form a passage of MIN_WORDS words or more in a row.
 """
 
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,63 +23,104 @@ from pyspark.sql import types as T
 
 from docweave.llm.scratch import stored
 
-MIN_WORDS = 20
-# Units of fewer words are too common to be looked up; a passage goes on across them.
-UNIT_WORDS = 4
-UNIT = re.compile(r"[^\n.!?]*(?:[.!?](?=\S)[^\n.!?]*)*[.!?]*\s*")
+# Fewer words than this recur in sentences that have nothing else in common.
+MIN_WORDS = 10
+WORD = re.compile(r"\S+")
+SENTENCE_ENDS = frozenset(".!?")
+# A sentence is cut where a word's hash is lower than those of so many words on either side.
+REACH = 4
 
-FIELDS = [("high", pa.int64()), ("low", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("unit", pa.int64()), ("words", pa.int64())]
+FIELDS = [("high", pa.int64()), ("low", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("unit", pa.int64()), ("words", pa.int64()), ("line", pa.int64())]
+
+
+def low_points(words: list[str], sentences: np.ndarray) -> np.ndarray:
+    """Whether a word and the next one have a lower hash than all others within REACH, which belong to the same sentence."""
+    hashes = np.array([crc32(word.encode("utf-8", "surrogatepass")) for word in words], np.uint64)
+    # Pairs of words, since a text has few different words and their hashes would often tie.
+    following = np.append(np.where(sentences[1:] == sentences[:-1], hashes[1:], 0), 0).astype(np.uint64)[: len(hashes)]
+    hashes = (hashes * np.uint64(0x9E3779B97F4A7C15) + following) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(1)
+    lowest = np.ones(len(hashes), bool)
+    for step in range(1, REACH + 1):
+        together = sentences[step:] == sentences[:-step]
+        lowest[:-step] &= together & (hashes[:-step] < hashes[step:])
+        lowest[step:] &= together & (hashes[step:] < hashes[:-step])
+        lowest[:step] = lowest[-step:] = False
+    return lowest
+
+
+def cut(text: str) -> list[tuple[str, int, int, int, int, int]]:
+    """(normalised text, start, end, number, words, whether it is a line) of each piece and line.
+
+    A line of several pieces comes after them, with its first piece's number and no words of its own.
+    """
+    starts, ends, line_ends, at = [], [], [], 0
+    for line in text.split("\n"):
+        for m in WORD.finditer(line):
+            starts.append(at + m.start())
+            ends.append(at + m.end())
+        if starts and (not line_ends or line_ends[-1] < len(starts)):
+            line_ends.append(len(starts))
+        at += len(line) + 1
+    words = WORD.findall(text.lower())
+    last = np.array([word[-1] in SENTENCE_ENDS for word in words], bool)
+    last[np.array(line_ends, np.int64) - 1] = True
+    closed = (last | low_points(words, np.cumsum(last) - last)).tolist()
+    found, number, begin = [], 0, 0
+    for line_end in line_ends:
+        first, line_begin = number, begin
+        for i in range(begin, line_end):
+            if closed[i]:
+                whole = begin == line_begin and i + 1 == line_end
+                found.append((" ".join(words[begin : i + 1]), starts[begin], ends[i], number, i + 1 - begin, int(whole)))
+                number, begin = number + 1, i + 1
+        if number > first + 1:
+            found.append((" ".join(words[line_begin:line_end]), starts[line_begin], ends[line_end - 1], first, 0, 1))
+    return found
 
 
 @F.arrow_udf(T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name, _ in FIELDS])))
 def _units(texts: pa.Array) -> pa.Array:
-    columns: list[list[int]] = [[] for _ in range(4)]
-    starts, ends, numbers, words = columns
-    digests, offsets = [], [0]
-    digest = xxhash.xxh3_128_digest
+    digests, places, offsets = [], [], [0]
     for text in texts.fill_null("").to_pylist():
-        at = number = 0
-        for unit in UNIT.findall(text):
-            if unit:
-                found = unit.lower().split()
-                if len(found) >= UNIT_WORDS:
-                    digests.append(digest(" ".join(found).encode("utf-8", "surrogatepass")))
-                    starts.append(at)
-                    ends.append(at + len(unit.rstrip()))
-                    numbers.append(number)
-                    words.append(len(found))
-                    number += 1
-                at += len(unit)
-        offsets.append(len(starts))
+        found = cut(text)
+        digests += [xxhash.xxh3_128_digest(unit[0].encode("utf-8", "surrogatepass")) for unit in found]
+        places.append(np.array([unit[1:] for unit in found], np.int64).reshape(-1, 5))
+        offsets.append(len(digests))
     halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-    values = pa.StructArray.from_arrays([pa.array(halves[:, 0]), pa.array(halves[:, 1]), *[pa.array(c, pa.int64()) for c in columns]], fields=[pa.field(*f) for f in FIELDS])
+    columns = np.hstack([halves, np.concatenate([np.empty((0, 5), np.int64), *places])])
+    values = pa.StructArray.from_arrays([pa.array(column) for column in columns.T.copy()], fields=[pa.field(*f) for f in FIELDS])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 def units(text: str | Column) -> Column:
-    """The units of a text that have UNIT_WORDS words: digest, place, number in the text and words."""
+    """The pieces and lines of a text: digest, place, number in the text, words, and 1 for a whole line."""
     return _units.asNondeterministic()(text)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per passage to remove: doc_id, ``start``, ``end`` (code points, end exclusive), ``n_words``, ``first_doc_id``.
 
-    ``first_doc_id`` holds the earliest occurrence of the passage's first unit. Documents rank by doc_id, and
-    places within one by position. Case and white space don't count. Documents without an id are left out,
-    and rows that repeat a doc_id are taken as one document. Documents with nothing to remove have no row.
+    A passage has ``min_words`` words or holds a whole repeated line. ``first_doc_id`` holds the earliest
+    occurrence of its first piece. Documents rank by doc_id, and places within one by position. Case and white
+    space don't count. Documents without an id are left out, and rows that repeat a doc_id are taken as one
+    document. Documents with nothing to remove have no row.
     """
     rows = docs.where("doc_id is not null").select("doc_id", F.explode(units("text")).alias("u")).select("doc_id", "u.*")
     rows = stored(rows, "units")
     digest = ["high", "low"]
     firsts = rows.groupBy(digest).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
     later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
-    repeats = rows.join(firsts.where("n > 1"), digest).where(later).select("doc_id", "start", "end", "unit", "words", F.col("first.doc_id").alias("first_doc_id")).distinct()
-    # Units in a row have the same difference between their number and their rank.
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit", "start"))
+    repeats = rows.join(firsts.where("n > 1"), digest).where(later).select("doc_id", "start", "end", "unit", "words", "line", F.col("first.doc_id").alias("first_doc_id")).distinct()
+    # Pieces in a row have the same difference between their number and their rank. A line ranks with its first piece.
+    run = F.col("unit") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("unit"))
     passages = repeats.withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min_by("first_doc_id", "start").alias("first_doc_id")
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.sum("words").alias("n_words"),
+        F.min_by("first_doc_id", F.struct("start", "end")).alias("first_doc_id"),
+        F.max("line").alias("line"),
     )
-    return passages.where(F.col("n_words") >= min_words).drop("run")
+    return passages.where((F.col("n_words") >= min_words) | (F.col("line") == 1)).drop("run", "line")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -57,10 +57,40 @@ def test_one_document_of_each_group_stays(documents, odd_rows):
 def test_later_copies_of_a_passage_go_and_their_places_are_kept(documents, odd_rows):
     passage = "Here is a passage of many words that more than one page has copied. It goes on with another sentence of some length."
     docs = documents([(10, f"First words. {passage}"), (11, f"Other words here.\n{passage.upper()}\nThe end."), (12, "A short line.\nNothing else."), (13, "A short line.\nMore.")])
-    (row,) = line_dedup.repeated_passages(docs).collect()
-    assert (row.doc_id, row.first_doc_id) == (11, 10)
+    row, line = sorted(line_dedup.repeated_passages(docs).collect())
+    assert (row.doc_id, row.first_doc_id) == (11, 10) and (line.doc_id, line.start, line.end, line.first_doc_id) == (13, 0, 13, 12)
     texts = {r.doc_id: r for r in line_dedup.remove_repeats(docs).collect()}
     assert f"Other words here.\n{passage.upper()}"[row.start : row.end] == passage.upper()
-    assert texts[11].text == "Other words here.\n\nThe end." and texts[10].removed is None and texts[13].text == "A short line.\nMore."
+    assert texts[11].text == "Other words here.\n\nThe end." and texts[10].removed is None and texts[13].text == "\nMore."
     assert line_dedup.remove_repeats(documents(odd_rows)).count() == len(odd_rows)
     assert line_dedup.repeated_passages(documents([])).count() == 0
+
+
+def shared_words(texts: list[str], length: int) -> list[set[int]]:
+    """For each text, the numbers of the words in runs of ``length`` words that an earlier text has."""
+    seen, found = set(), []
+    for text in texts:
+        words = text.lower().split()
+        runs = [tuple(words[i : i + length]) for i in range(len(words) - length + 1)]
+        found.append({i + k for i, run in enumerate(runs) if run in seen for k in range(length)})
+        seen.update(runs)
+    return found
+
+
+def test_every_shared_run_of_fifty_words_is_found(documents):
+    """Passages begin and end inside sentences of any length. All texts are made up of random words."""
+    source = random.Random(5)
+    write = lambda n, ends: " ".join(source.choice("abcdefghij") + str(source.randrange(300)) + source.choice(ends) for _ in range(n))
+    texts = [write(400, ["", "", "", *[""] * 3 * (i % 9), "."]) for i in range(60)]
+    for i in range(60):
+        words, at = texts[i].split(), source.randrange(300)
+        texts.append(f"{write(30, [''])} {' '.join(words[at : at + source.randint(50, 90)])} {write(30, [''])}")
+    removed = {i: set() for i in range(len(texts))}
+    for row in line_dedup.repeated_passages(documents(enumerate(texts))).collect():
+        before = len(texts[row.doc_id][: row.start].split())
+        removed[row.doc_id] |= set(range(before, before + row.n_words))
+    shared = shared_words(texts, 50)
+    assert sum(map(bool, shared)) == 60
+    assert all(removed[i] & words for i, words in enumerate(shared) if words)
+    assert sum(len(removed[i] & words) for i, words in enumerate(shared)) > 0.75 * sum(map(len, shared))
+    assert not any(removed[i] - words for i, words in enumerate(shared))
