@@ -3,7 +3,8 @@
 Keys and passwords are made by random generators, while identifiers are made of
 words. Two Markov models tell them apart, each over pairs of neighbouring
 characters: one trained on values that the known formats find, one on ordinary
-text. A long word is a secret if the first model finds it clearly likelier.
+text. A long word, or a part of it between separators, is a secret if the first
+model finds it clearly likelier.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(rb"[0-9a-f]{32,}")
 # Strings that may be random: letters, digits and the other characters of base64 and its variant for URLs.
-CANDIDATE = re.compile(rb"[A-Za-z0-9+/_-]{20,}")
+MIN_LENGTH = 20
+CANDIDATE = re.compile(rb"[A-Za-z0-9+/_-]{%d,}" % MIN_LENGTH)
+SEPARATORS = list(b"+/_-")
 
 # Letters and digits by number. 0 is any other character: it parts the words of an identifier like those of a text.
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
@@ -94,6 +97,40 @@ def train(samples: DataFrame) -> np.ndarray:
     return np.log(chances[1] / chances[0]).astype(np.float32)
 
 
+def random_parts(value: bytes, model: np.ndarray) -> list[tuple[int, int]]:
+    """(start, end) of what looks random in a candidate: all of it, or else stretches between separators.
+
+    A stretch has MIN_LENGTH characters and a mean ratio of MIN_RATIO. Neighbouring parts that are likelier in a
+    secret than in ordinary text belong to it, since keys may hold separators themselves.
+    """
+    codes = np.frombuffer(value, np.uint8)
+    numbers = NUMBER[codes]
+    ratios = model[numbers[:-1], numbers[1:]].astype(np.float64)
+    if ratios.mean() >= MIN_RATIO:
+        return [(0, len(value))]
+    parted = np.flatnonzero(np.isin(codes, SEPARATORS))
+    starts, ends = np.append(0, parted + 1).tolist(), np.append(parted, len(value)).tolist()
+    total = np.append(0, np.cumsum(ratios))
+    # A stretch's mean reaches MIN_RATIO if its excess has not fallen from its first character to its last.
+    excess = (total - MIN_RATIO * np.arange(len(total))).tolist()
+    found, free, lowest, at = [], 0, None, 0
+    for last, end in enumerate(ends):
+        while at <= last and starts[at] <= end - MIN_LENGTH:
+            if at >= free and (lowest is None or excess[starts[at]] < excess[starts[lowest]]):
+                lowest = at
+            at += 1
+        if lowest is None or last < free or excess[end - 1] < excess[starts[lowest]]:
+            continue
+        first, after = lowest, last + 1
+        while first > free and total[starts[first]] > total[starts[first - 1]]:
+            first -= 1
+        while after < len(ends) and total[max(ends[after] - 1, 0)] > total[ends[after - 1] - 1]:
+            after += 1
+        found.append((starts[first], ends[after - 1]))
+        free, lowest, at = after, None, max(at, after)
+    return found
+
+
 def find_secrets(text: bytes, model: np.ndarray) -> list[tuple[int, int, int]]:
     """(start, end, kind) of each secret, in code points, by start and then by kind.
 
@@ -102,9 +139,10 @@ def find_secrets(text: bytes, model: np.ndarray) -> list[tuple[int, int, int]]:
     known = known_secrets(text)
     found = [(start, end, kind) for start, end, kind, _ in known]
     for m in CANDIDATE.finditer(text):
-        numbers = NUMBER[np.frombuffer(m[0], np.uint8)]
-        if model[numbers[:-1], numbers[1:]].mean() >= MIN_RATIO and not any(m.start() < end and start < m.end() for start, end, _, _ in known):
-            found.append((m.start(), m.end(), 3))
+        for a, b in random_parts(m[0], model):
+            a, b = m.start() + a, m.start() + b
+            if not any(a < end and start < b for start, end, _, _ in known):
+                found.append((a, b, 3))
     if found and not text.isascii():
         chars = lambda at: len(text[:at].decode("utf-8", "replace"))
         found = [(chars(start), chars(end), kind) for start, end, kind in found]
