@@ -2,11 +2,11 @@
 
 Texts are cut into lines, and lines into pieces: at the ends of sentences, and in
 between at words whose hashes are the lowest around. Such places depend only on
-the words nearby in the sentence, so a passage that was copied from the middle of a sentence is
-cut as the original is. Every line and piece is normalised and hashed, and equal
-digests are grouped over the whole corpus. The earliest occurrence stays. Later
-ones are removed: whole lines of any length, and parts of lines where the pieces
-form a passage of MIN_WORDS words or more in a row.
+the words nearby in the sentence, so a passage copied from its middle is cut as
+the original is. Every line and piece is normalised and hashed, and equal digests
+are grouped over the whole corpus. The earliest occurrence stays. Later ones are
+removed: whole lines of any length, and parts of lines where the pieces form a
+passage of MIN_WORDS words or more in a row.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docweave.llm.scratch import stored
-
 # Fewer words than this recur in sentences that have nothing else in common.
 MIN_WORDS = 10
-WORD = re.compile(r"\S+")
-SENTENCE_ENDS = frozenset(".!?")
+# Scripts without spaces between words: each character counts as a word.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+PART = re.compile(rf"[^\s{UNSPACED}]+|\s+|[{UNSPACED}]")
+SENTENCE_ENDS = frozenset(".!?\u3002\uff01\uff1f")
 # A sentence is cut where a word's hash is lower than those of so many words on either side.
 REACH = 4
 
@@ -53,28 +53,26 @@ def cut(text: str) -> list[tuple[str, int, int, int, int, int]]:
 
     A line of several pieces comes after them, with its first piece's number and no words of its own.
     """
-    starts, ends, line_ends, at = [], [], [], 0
-    for line in text.split("\n"):
-        for m in WORD.finditer(line):
-            starts.append(at + m.start())
-            ends.append(at + m.end())
-        if starts and (not line_ends or line_ends[-1] < len(starts)):
-            line_ends.append(len(starts))
-        at += len(line) + 1
-    words = WORD.findall(text.lower())
-    last = np.array([word[-1] in SENTENCE_ENDS for word in words], bool)
-    last[np.array(line_ends, np.int64) - 1] = True
-    closed = (last | low_points(words, np.cumsum(last) - last)).tolist()
-    found, number, begin = [], 0, 0
-    for line_end in line_ends:
-        first, line_begin = number, begin
-        for i in range(begin, line_end):
-            if closed[i]:
-                whole = begin == line_begin and i + 1 == line_end
-                found.append((" ".join(words[begin : i + 1]), starts[begin], ends[i], number, i + 1 - begin, int(whole)))
-                number, begin = number + 1, i + 1
-        if number > first + 1:
-            found.append((" ".join(words[line_begin:line_end]), starts[line_begin], ends[line_end - 1], first, 0, 1))
+    parts = PART.findall(text)
+    ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+    places = np.flatnonzero([not part.isspace() for part in parts])
+    if not len(places):
+        return []
+    words = [parts[i].lower() for i in places.tolist()]
+    breaks = np.cumsum(["\n" in part for part in parts])[places]
+    last_of_line = np.append(breaks[1:] != breaks[:-1], True)
+    last = last_of_line | np.array([word[-1] in SENTENCE_ENDS for word in words])
+    closing = np.flatnonzero(last | low_points(words, np.cumsum(last) - last))
+    opening = places[np.append(0, closing[:-1] + 1)]
+    starts, ends = np.append(0, ends)[opening].tolist(), ends[places[closing]].tolist()
+    found, begin, first, line_begin = [], 0, 0, 0
+    for number, (end, ends_line) in enumerate(zip((closing + 1).tolist(), last_of_line[closing].tolist())):
+        found.append((" ".join(words[begin:end]), starts[number], ends[number], number, end - begin, int(ends_line and number == first)))
+        begin = end
+        if ends_line:
+            if number > first:
+                found.append((" ".join(words[line_begin:end]), starts[first], ends[number], first, 0, 1))
+            first, line_begin = number + 1, end
     return found
 
 
@@ -105,12 +103,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     space don't count. Documents without an id are left out, and rows that repeat a doc_id are taken as one
     document. Documents with nothing to remove have no row.
     """
+    # Cutting the texts twice takes less than keeping all units: they are larger than the texts.
     rows = docs.where("doc_id is not null").select("doc_id", F.explode(units("text")).alias("u")).select("doc_id", "u.*")
-    rows = stored(rows, "units")
     digest = ["high", "low"]
     firsts = rows.groupBy(digest).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
     later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
-    repeats = rows.join(firsts.where("n > 1"), digest).where(later).select("doc_id", "start", "end", "unit", "words", "line", F.col("first.doc_id").alias("first_doc_id")).distinct()
+    repeats = rows.join(firsts.where("n > 1"), digest).where(later).select("doc_id", "start", "end", "unit", "words", "line", F.col("first.doc_id").alias("first_doc_id"))
+    repeats = repeats.repartition("doc_id").distinct()
     # Pieces in a row have the same difference between their number and their rank. A line ranks with its first piece.
     run = F.col("unit") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("unit"))
     passages = repeats.withColumn("run", run).groupBy("doc_id", "run").agg(

@@ -94,3 +94,13 @@ def test_every_shared_run_of_fifty_words_is_found(documents):
     assert all(removed[i] & words for i, words in enumerate(shared) if words)
     assert sum(len(removed[i] & words) for i, words in enumerate(shared)) > 0.75 * sum(map(len, shared))
     assert not any(removed[i] - words for i, words in enumerate(shared))
+
+
+def test_short_lines_and_texts_without_spaces_are_found(documents):
+    """The texts are made up; the first two consist of sentences of one word."""
+    shout = " ".join(f"{a}{b}!!" for a in "ABCDEFGHIJ" for b in "KLMNO")
+    unspaced = "重复的段落在两个文档中出现并且应该被找到"
+    docs = documents([(1, f"Start {shout}"), (2, f"Other {shout} end"), (3, f"甲乙丙。{unspaced}。"), (4, f"子丑寅卯。{unspaced}。辰巳午未"), (5, "}\nx"), (6, "y\n}")])
+    found = {row.doc_id: row for row in line_dedup.repeated_passages(docs).collect()}
+    assert sorted(found) == [2, 4, 6]
+    assert found[2].n_words == 49 and (found[4].start, found[4].end) == (5, 6 + len(unspaced)) and (found[6].start, found[6].end) == (2, 3)
