@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.llm import (
     byte_bpe,
+    chat_format,
     decontamination,
     language_id,
     line_dedup,
@@ -16,11 +19,15 @@ from docweave.llm import (
     simhash,
     token_counts,
     url_filters,
+    vector_codes,
+    whitening,
 )
-from docweave.llm.scratch import share_code
+from docweave.llm.scratch import share_code, stored
 from docweave.sources.tables import read_table
 
 TOKEN_LIMIT = 4096
+# Labels that one broadcast may hold.
+BROADCAST_LABELS = 100_000
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -114,3 +121,51 @@ def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that an earlier document already has, with their places in the original texts."""
     return line_dedup.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, one row each."""
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    each = found.select("vec_id", "n", "deviation", F.posexplode("whitened").alias("at", "whitened"), "explained", "identity_error")
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        "whitened",
+        F.col("explained")[F.col("at")].alias("explained"),
+        "identity_error",
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """What can be read back from each formatted conversation: its turns, and the texts to learn from."""
+    formatted = chat_format.format_conversations(conversations).select("conv_id", "segments", chat_format.full_text("segments").alias("formatted"))
+    read = formatted.select(
+        "conv_id",
+        "formatted",
+        chat_format.read_turns("formatted").alias("turns"),
+        F.array_join(chat_format.learned_texts("segments"), "").alias("learned"),
+    )
+    line = lambda t: F.concat(F.coalesce(t["role"], F.lit("")), F.lit("\n"), t["text"], F.lit("\n"))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", line), "").cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's code, how much it loses, and how much all embeddings with the same label lose."""
+    rows = _table(spark, tables_dir, "embeddings")
+    codebooks = vector_codes.learn_codebooks(rows)
+    coded = stored(vector_codes.encode(rows, codebooks, carried=["label"]), "vector-codes")
+    labels = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same_label"), "label-errors")
+    few = labels.count() <= BROADCAST_LABELS
+    values = [] if codebooks is None else codebooks.ravel().tolist()
+    digest = hashlib.sha256(",".join(map(str, values)).encode()).hexdigest()
+    joined = coded.join(F.broadcast(labels) if few else labels, F.col("label").eqNullSafe(F.col("same_label")))
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
