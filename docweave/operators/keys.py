@@ -38,7 +38,7 @@ Tables = Mapping[str, DataFrame]
 BROADCAST_KEYS = 500_000
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -48,7 +48,7 @@ def table_counts(tables: Tables) -> DataFrame:
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name.lower()).alias("table_name"), "row_count")
         for name, df in tables.items()
     ]
-    return _union(parts)
+    return union_all(parts)
 
 
 class Bound:
@@ -67,6 +67,14 @@ class Bound:
     def fk(self, fk: ForeignKey) -> tuple[list[str], list[str]]:
         return resolve_columns(self.tables[fk.table], fk.columns), resolve_columns(self.tables[fk.ref_table], fk.ref_columns)
 
+    def fk_in_pk_order(self, fk: ForeignKey) -> list[str]:
+        """The foreign key's child columns, ordered like the parent's primary key."""
+        by_ref = dict(zip(fk.ref_columns, fk.columns))
+        return resolve_columns(self.tables[fk.table], [by_ref[c] for c in self.model.primary_keys[fk.ref_table].columns])
+
+    def keyed_tables(self) -> list[str]:
+        return [table for table in sorted(self.model.primary_keys) if table in self.tables]
+
     def foreign_keys(self) -> list[ForeignKey]:
         return [fk for fk in self.model.foreign_keys if fk.table in self.tables and fk.ref_table in self.tables]
 
@@ -145,7 +153,7 @@ def check_keys(tables: Tables, model: KeyModel) -> DataFrame:
                 "orphan_rows",
             )
         )
-    out = _union(parts)
+    out = union_all(parts)
     return out.withColumn(
         "violations",
         F.when(F.col("constraint_type") == "PRIMARY KEY", F.col("null_rows") + F.col("duplicate_keys")).otherwise(
@@ -188,7 +196,7 @@ def duplicate_keys(tables: Tables, model: KeyModel) -> DataFrame:
                 F.col("versions").cast("bigint").alias("versions"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def orphan_rows(tables: Tables, model: KeyModel, path: str) -> DataFrame:
@@ -212,9 +220,9 @@ def orphan_rows(tables: Tables, model: KeyModel, path: str) -> DataFrame:
             .where(all_not_null(cols))
             .select(name, text(cols), key_text(child_pk, null_as_empty=True).alias("child_key"), key_text(cols).alias("parent_key"))
         )
-    found = write_collection(_union(orphans), path)
+    found = write_collection(union_all(orphans), path)
     few = found.count() <= BROADCAST_KEYS
-    joined = _union(rows).join(F.broadcast(found) if few else found, ["constraint_name", "key"], "left_semi")
+    joined = union_all(rows).join(F.broadcast(found) if few else found, ["constraint_name", "key"], "left_semi")
     return joined.select("constraint_name", "child_key", "parent_key")
 
 
@@ -243,7 +251,7 @@ def relationship_profile(tables: Tables, model: KeyModel) -> DataFrame:
                 ],
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def hot_parents(tables: Tables, model: KeyModel, top: int = 10) -> DataFrame:
@@ -265,7 +273,7 @@ def hot_parents(tables: Tables, model: KeyModel, top: int = 10) -> DataFrame:
                 F.col("children").cast("bigint").alias("children"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def child_lengths(bound: Bound, fk: ForeignKey) -> DataFrame:
@@ -298,7 +306,7 @@ def fanout_quantiles(tables: Tables, model: KeyModel, accuracy: int = 10_000) ->
                 F.col("max_len").cast("bigint").alias("max_len"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def array_length_guard(tables: Tables, model: KeyModel, max_len: int = 1_000) -> DataFrame:
@@ -317,7 +325,7 @@ def array_length_guard(tables: Tables, model: KeyModel, max_len: int = 1_000) ->
                 F.col("children").cast("bigint").alias("length"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def approx_key_cardinality(tables: Tables, model: KeyModel, rsd: float = 0.01) -> DataFrame:
@@ -340,7 +348,7 @@ def approx_key_cardinality(tables: Tables, model: KeyModel, rsd: float = 0.01) -
                 F.least(F.col("approx"), F.col("row_count")).cast("double").alias("approx_keys"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def approx_hot_keys(tables: Tables, model: KeyModel, share: float = 0.01, tracked: int = 100_000) -> DataFrame:
@@ -372,4 +380,4 @@ def approx_hot_keys(tables: Tables, model: KeyModel, share: float = 0.01, tracke
                 (F.col("c") / F.col("n")).cast("double").alias("share"),
             )
         )
-    return _union(parts)
+    return union_all(parts)

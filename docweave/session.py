@@ -10,7 +10,10 @@ gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import tempfile
+import time
+from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Joins broadcast a side only after adaptive execution has measured it: static
@@ -62,9 +65,68 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "docweave", *parts])
 
 
+def _file_system(spark: SparkSession, path: str):
+    """A path and its own Hadoop file system, so that any shared storage will do."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked of the path's own Hadoop file system."""
+    hadoop_path, files = _file_system(spark, path)
+    return bool(files.exists(hadoop_path))
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what a folder holds; none if there is no such folder."""
+    hadoop_path, files = _file_system(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(hadoop_path)] if files.exists(hadoop_path) else []
+
+
+def folder_ages(spark: SparkSession, folder: str) -> dict[str, timedelta]:
+    """For each folder directly inside, how long ago it last changed."""
+    hadoop_path, files = _file_system(spark, folder)
+    return {
+        f"{folder}/{status.getPath().getName()}": timedelta(seconds=time.time() - status.getModificationTime() / 1000)
+        for status in files.listStatus(hadoop_path)
+        if status.isDirectory()
+    }
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file, whole."""
+    hadoop_path, files = _file_system(spark, path)
+    stream = files.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    hadoop_path, files = _file_system(spark, path)
+    stream = files.create(hadoop_path, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+class FileExists(Exception):
+    pass
+
+
+def move_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file in one step. Raises ``FileExists`` if the new name is taken, so of two runs only one gets it."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    source_path, _ = _file_system(spark, source)
+    target_path, _ = _file_system(spark, target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = getattr(rename, "NONE")
+    try:
+        context.rename(source_path, target_path, options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception.getClass().getName()):
+            raise FileExists(target) from error
+        raise
