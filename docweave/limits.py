@@ -8,6 +8,8 @@ NOT NULL. ``DECLARED_TYPES`` gives each column's declared Spark type.
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
 # Declared maximum lengths: table -> column -> characters.
 MAX_LENGTH: dict[str, dict[str, int]] = {
     "area": {"ar_name": 25, "ar_comment": 152},
@@ -152,3 +154,7 @@ def not_null_columns(table: str) -> tuple[str, ...]:
         if c not in out:
             out.append(c)
     return tuple(out)
+
+
+def declared_schemas() -> dict[str, T.StructType]:
+    return {table: T.StructType.fromDDL(", ".join(f"{c} {kind}" for c, kind in columns.items())) for table, columns in DECLARED_TYPES.items()}

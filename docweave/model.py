@@ -12,7 +12,7 @@ Table and column names are compared ignoring case and stored in lower case.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -32,7 +32,8 @@ class PrimaryKey:
 class ForeignKey:
     """A foreign key from ``table(columns)`` to ``ref_table(ref_columns)``.
 
-    Columns are paired by position in the key.
+    Columns are paired by position in the key. ``field`` names the relationship
+    in the parent's documents, by default after the child table.
     """
 
     name: str
@@ -41,6 +42,11 @@ class ForeignKey:
     ref_table: str
     ref_columns: tuple[str, ...]
     catalog_table: str | None = None
+    field: str | None = None
+
+    @property
+    def document_field(self) -> str:
+        return self.field or self.table
 
     @property
     def self_reference(self) -> bool:
@@ -125,6 +131,10 @@ class KeyModel:
         rows = [CatalogRow(*(r[i] for i in range(7))) for r in selected.collect()]
         return cls.from_rows(rows)
 
+    def with_fields(self, names: Mapping[str, str]) -> KeyModel:
+        """The same keys, with the document fields that ``names`` gives to foreign keys."""
+        return replace(self, foreign_keys=tuple(replace(fk, field=names.get(fk.name, fk.field)) for fk in self.foreign_keys))
+
     # -- queries ------------------------------------------------------
     def tables(self) -> list[str]:
         names = set(self.primary_keys)

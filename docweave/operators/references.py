@@ -115,8 +115,8 @@ def with_references(
     array_columns: list[str] = []
     for i, spec in enumerate(children):
         column = spec.field or spec.name
-        if column in parent_columns or column in array_columns:
-            raise ValueError(f"relationship field {column!r} collides with a column of the parent")
+        if column.lower() in {c.lower() for c in parent_columns + array_columns}:
+            raise ValueError(f"relationship field {column!r} collides with another field of the parent")
         keys = [f"__k{i}_{j}" for j in range(len(parent_key))]
         if max_array_len is not None:
             check_array_lengths(parent, parent_key, spec, max_array_len)
@@ -138,10 +138,6 @@ def with_references(
             default = F.array().cast(array_type)
         out = out.withColumn(column, F.coalesce(F.col(column), default))
         array_columns.append(column)
-    upper = {field_name(c, key_case).lower() for c in parent_columns}
-    for c in array_columns:
-        if field_name(c, key_case).lower() in upper:
-            raise ValueError(f"relationship field {c!r} collides with a column of the parent")
     doc_fields = row_fields(out, parent_columns, key_case) + [
         F.col(c).cast(renamed_type(out.schema[c].dataType, key_case)).alias(field_name(c, key_case)) for c in array_columns
     ]

@@ -87,6 +87,22 @@ def classify(
     return classify_tables(counts, catalog, threshold)
 
 
+def check_fields(model: KeyModel) -> None:
+    """Raise if two foreign keys would fill one field of their parent's documents."""
+    seen = set()
+    for fk in model.foreign_keys:
+        if (fk.ref_table, fk.document_field.lower()) in seen:
+            raise ValueError(f"two foreign keys fill the field {fk.document_field!r} of {fk.ref_table}; each needs its own field name")
+        seen.add((fk.ref_table, fk.document_field.lower()))
+
+
+def reference_plan(tables: Mapping[str, DataFrame], model: KeyModel, max_array_len: int | None = None) -> Plan:
+    """Every referenced table as key-array documents, whatever its size."""
+    check_fields(model)
+    shapes = {table: "reference" for table in sorted(model.parents()) if table in tables}
+    return Plan({k.lower(): v for k, v in tables.items()}, model, shapes, {}, model.cyclic_edges(), max_array_len=max_array_len)
+
+
 def make_plan(
     tables: Mapping[str, DataFrame],
     catalog: DataFrame,
@@ -95,16 +111,15 @@ def make_plan(
     shape: str = "array",
     key_case: str = "upper",
     max_array_len: int | None = None,
+    field_names: Mapping[str, str] | None = None,
 ) -> tuple[Plan, DataFrame]:
-    model = KeyModel.from_catalog(catalog)
+    """Classify the tables. ``field_names`` gives foreign keys, by constraint name, a document field of their own."""
+    model = KeyModel.from_catalog(catalog).with_fields(field_names or {})
     classes = classify(tables, catalog, threshold, overrides).cache()
     rows = classes.collect()
     strategy = {r["table_name"]: r["strategy"] for r in rows}
     embedded_in = {r["table_name"]: (r["embedded_in"] or "").split(",") for r in rows if r["embedded_in"]}
-    for fk in model.foreign_keys:
-        pairs = [g for g in model.foreign_keys if g.table == fk.table and g.ref_table == fk.ref_table]
-        if len(pairs) > 1:
-            raise ValueError(f"{fk.table} has two foreign keys to {fk.ref_table}; each needs its own field name")
+    check_fields(model)
     plan = Plan(
         {k.lower(): v for k, v in tables.items()},
         model,
@@ -128,7 +143,7 @@ def documents(plan: Plan, table: str, embed: bool) -> DataFrame:
     refs = [fk for fk in refs if fk.table in plan.model.primary_keys and fk.table in plan.tables]
     nested = [fk for fk in refs if embed and plan.embeds(fk)]
     arrays = [
-        ChildKeys(fk.table, plan.tables[fk.table], tuple(plan.fk_in_pk_order(fk)), tuple(plan.pk(fk.table)))
+        ChildKeys(fk.table, plan.tables[fk.table], tuple(plan.fk_in_pk_order(fk)), tuple(plan.pk(fk.table)), field=fk.document_field)
         for fk in refs
         if fk not in nested
     ]
@@ -141,9 +156,9 @@ def documents(plan: Plan, table: str, embed: bool) -> DataFrame:
         child_docs = documents(plan, fk.table, embed)
         child_fk = plan.fk_in_pk_order(fk)
         if shape == "pair":
-            out = embed_pairs(out, plan.pk(table), child_docs, child_fk, fk.table, key_case=plan.key_case)
+            out = embed_pairs(out, plan.pk(table), child_docs, child_fk, fk.document_field, key_case=plan.key_case)
         else:
-            out = embed_array(out, plan.pk(table), child_docs, child_fk, fk.table, sort_by=plan.pk(fk.table), key_case=plan.key_case)
+            out = embed_array(out, plan.pk(table), child_docs, child_fk, fk.document_field, sort_by=plan.pk(fk.table), key_case=plan.key_case)
     plan._docs[key] = out
     return out
 
