@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions.documents import all_not_null, key_text
 from docweave.model import KeyModel
-from docweave.operators.keys import BROADCAST_KEYS, Bound, union_all
+from docweave.operators.keys import Bound, few, union_all
 from docweave.sources.collections import new_version, write_collection
 
 KEY = ["table_name", "row_key"]
@@ -61,11 +61,6 @@ def links(bound: Bound) -> DataFrame:
     return union_all(parts)
 
 
-def _few(found: DataFrame) -> DataFrame:
-    """A stored set of keys, broadcast if it is small; then the rows that it meets stay where they are."""
-    return F.broadcast(found) if found.count() <= BROADCAST_KEYS else found
-
-
 def spread(links: DataFrame, start: DataFrame, source: list[str], target: list[str], path: str) -> DataFrame:
     """``table_name, row_key, round``: the keys of ``start`` (round 0) and all that links lead to from them.
 
@@ -81,7 +76,7 @@ def spread(links: DataFrame, start: DataFrame, source: list[str], target: list[s
         tables = [row[0] for row in latest.select("table_name").distinct().collect()]
         if not tables:
             return spark.read.parquet(path)
-        near = _few(latest.toDF(*source))
+        near = few(latest.toDF(*source))
         reached = links.where(F.col(source[0]).isin(tables)).join(near, source, "left_semi").select(*target).toDF(*KEY)
         found = spark.read.parquet(path).select(KEY)
         reached.distinct().join(found, KEY, "left_anti").write.parquet(f"{path}/round={last + 1}")
@@ -121,7 +116,7 @@ def consistent_rows(tables: Mapping[str, DataFrame], model: KeyModel, path: str)
     bound = Bound(tables, model)
     counted = _keys(bound).groupBy(KEY).count().where("count > 1").select(KEY)
     repeated = write_collection(counted, f"{path}/repeated")
-    near = _few(repeated)
+    near = few(repeated)
     whole = [
         bound.df(t).select(F.lit(t).alias("table_name"), row_key(bound, t).alias("row_key"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
         for t in bound.keyed_tables()
@@ -134,7 +129,7 @@ def consistent_rows(tables: Mapping[str, DataFrame], model: KeyModel, path: str)
     gone = spread(stored, unknown.unionByName(conflicts), PARENT, CHILD, new_version(f"{path}/gone"))
     fallen = gone.where("round > 0").select(*KEY, F.lit(REFERENCE).alias("reason"))
     aside = write_collection(conflicts.select(*KEY, F.lit(CONFLICT).alias("reason")).unionByName(fallen), f"{path}/aside")
-    return Settled(bound, near, _few(aside))
+    return Settled(bound, near, few(aside))
 
 
 def related_keys(tables: Mapping[str, DataFrame], model: KeyModel, start: DataFrame, path: str) -> DataFrame:
@@ -155,4 +150,4 @@ def rows_with_keys(tables: Mapping[str, DataFrame], model: KeyModel, table: str,
     """Every stored row of ``table`` whose key is among ``chosen``, a stored set of keys."""
     keys = chosen.where(F.col("table_name") == table).select(F.col("row_key").alias("__key"))
     keyed = tables[table].withColumn("__key", row_key(Bound(tables, model), table))
-    return keyed.join(_few(keys), "__key", "left_semi").drop("__key")
+    return keyed.join(few(keys), "__key", "left_semi").drop("__key")

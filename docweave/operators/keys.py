@@ -42,6 +42,11 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def few(found: DataFrame) -> DataFrame:
+    """A stored set of keys, broadcast if it is small; then the rows that it meets stay where they are."""
+    return F.broadcast(found) if found.count() <= BROADCAST_KEYS else found
+
+
 def table_counts(tables: Tables) -> DataFrame:
     """Stored rows per table, repeats and invalid rows included, in one job."""
     parts = [
@@ -221,8 +226,7 @@ def orphan_rows(tables: Tables, model: KeyModel, path: str) -> DataFrame:
             .select(name, text(cols), key_text(child_pk, null_as_empty=True).alias("child_key"), key_text(cols).alias("parent_key"))
         )
     found = write_collection(union_all(orphans), path)
-    few = found.count() <= BROADCAST_KEYS
-    joined = union_all(rows).join(F.broadcast(found) if few else found, ["constraint_name", "key"], "left_semi")
+    joined = union_all(rows).join(few(found), ["constraint_name", "key"], "left_semi")
     return joined.select("constraint_name", "child_key", "parent_key")
 
 
