@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docweave.session import work_path
 
@@ -22,6 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_few(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """A stored table of narrow rows, sent to every executor if it is small. Then what it is joined to doesn't move."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def field_type(df: DataFrame, column: str) -> str:
     """A column's type, as a schema string names it."""
     return df.schema[column].dataType.simpleString()

@@ -1,7 +1,7 @@
 """URL filters: curated rules first, then token combinations mined from labels.
 
-FP-growth finds sets of URL tokens that recur on labelled pages. A set becomes a
-rule if enough pages have it and nearly all of those are labelled bad. Each rule
+FP-growth finds sets of URL tokens that recur on pages labelled bad. A set becomes
+a rule if enough pages have it and nearly all of those are bad. Each rule
 is filed under its rarest token, so a URL is only compared with the few rules
 that one of its tokens leads to.
 """
@@ -9,16 +9,15 @@ that one of its tokens leads to.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.scratch import stored
+from docweave.llm.scratch import broadcast_if_few, stored
 
-BAD = "label:bad"
 MIN_PAGES = 20
-MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
 
 
@@ -72,23 +71,57 @@ def tokens(host: str, path: str) -> Column:
     return F.array_distinct(F.concat(parts("host:", F.split(F.col(host), r"\.")), parts("path:", words)))
 
 
-def mine(samples: DataFrame, min_pages: int = MIN_PAGES, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Rules (``key``, ``others``) from labelled rows of ``tokens`` and ``bad``, each filed under its rarest token.
+def _units(groups: DataFrame, needed: int) -> DataFrame:
+    """Tokens on at least ``needed`` bad pages: ``item`` stands for all tokens ``together`` on exactly the same ones.
 
-    A set needs ``min_pages`` pages and a ``min_support`` share of them, and ``min_confidence`` of them must be
-    bad. The share bounds the number of rules, however many pages there are. No labels give no rules.
+    Otherwise every part of a long URL that recurs would be a set of its own.
     """
-    spark, total = samples.sparkSession, samples.count()
-    if not total:
-        return spark.createDataFrame([], "key string, others array<string>")
-    baskets = samples.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(min_support, min_pages / total)), minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(F.monotonically_increasing_id().alias("id"), "antecedent")
-    rules = stored(rules, "url-rules")
-    frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    each = rules.select("id", "antecedent", F.explode("antecedent").alias("token")).join(frequency, "token")
-    rarest = each.groupBy("id").agg(F.min_by("token", F.struct("freq", "token")).alias("key"), F.first("antecedent").alias("all"))
-    return stored(rarest.select("key", F.array_except("all", F.array("key")).alias("others")), "url-rules")
+    each = groups.where("n_bad > 0").select("n_bad", F.xxhash64("tokens").cast("decimal(38,0)").alias("place"), F.explode("tokens").alias("token"))
+    found = each.groupBy("token").agg(F.sum("n_bad").alias("n_bad"), F.sum("place").alias("places"), F.count("*").alias("n")).where(F.col("n_bad") >= needed)
+    return found.groupBy("n_bad", "places", "n").agg(F.min("token").alias("item"), F.collect_list("token").alias("together")).select("item", "together")
+
+
+def _filed(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Token sets (``id, tokens``) as ``id, key, others``, each under its rarest token."""
+    frequency = groups.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("freq"))
+    each = sets.select("id", "tokens", F.explode("tokens").alias("token")).join(frequency, "token")
+    rarest = each.groupBy("id").agg(F.min_by("token", F.struct("freq", "token")).alias("key"), F.first("tokens").alias("tokens"))
+    return rarest.select("id", "key", F.array_except("tokens", F.array("key")).alias("others"))
+
+
+def _holding(urls: DataFrame, index: DataFrame) -> DataFrame:
+    """``urls`` beside each filed set whose tokens they all have. A URL meets a set only once, through its key."""
+    near = broadcast_if_few(index)
+    return urls.withColumn("key", F.explode("tokens")).join(near, "key").where(F.size(F.array_except("others", "tokens")) == 0)
+
+
+def mine(samples: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Rules (``id, key, others``) from labelled rows of ``tokens`` and ``bad``, each filed under its rarest token.
+
+    A set of tokens is a rule if at least ``min_pages`` pages have it and ``min_confidence`` of these are bad,
+    however many other pages there are. FP-growth looks for sets on bad pages only, where a rule must be
+    frequent; how many pages have them is then counted over all. Too few bad pages give no rules.
+    """
+    spark, needed = samples.sparkSession, ceil(min_pages * min_confidence)
+    groups = stored(samples.groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad")), "url-tokens")
+    n_bad = groups.agg(F.sum("n_bad")).first()[0] or 0
+    if n_bad < needed:
+        return spark.createDataFrame([], "id long, key string, others array<string>")
+    units = stored(_units(groups, needed), "url-units")
+    items = groups.where("n_bad > 0").select("tokens", F.explode("tokens").alias("item")).join(broadcast_if_few(units), "item")
+    baskets = stored(items.groupBy("tokens").agg(F.collect_list("item").alias("items")), "url-baskets")
+    bad_pages = samples.where("bad").select("tokens").join(broadcast_if_few(baskets), "tokens").select("items")
+    # Half a page less than needed, so that rounding can't raise the bar. Pages without items don't count.
+    total = bad_pages.count()
+    if total < needed:
+        return spark.createDataFrame([], "id long, key string, others array<string>")
+    found = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(bad_pages).freqItemsets
+    sets = stored(found.select(F.monotonically_increasing_id().alias("id"), "items"), "url-sets")
+    whole = sets.select("id", F.explode("items").alias("item")).join(broadcast_if_few(units), "item").groupBy("id").agg(F.flatten(F.collect_list("together")).alias("tokens"))
+    index = stored(_filed(whole, groups), "url-sets")
+    counts = _holding(groups, index).groupBy("id").agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
+    good = counts.where((F.col("n") >= min_pages) & (F.col("n_bad") >= min_confidence * F.col("n")))
+    return stored(index.join(good, "id", "left_semi"), "url-rules")
 
 
 def url_verdicts(pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -103,8 +136,7 @@ def url_verdicts(pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...] =
     known = labels.where("bad is not null").groupBy("page_id").agg(F.max("bad").alias("bad"))
     mined = mine(rows.join(known, "page_id").select("tokens", "bad"))
     open_urls = rows.where("curated is null").select("tokens").distinct()
-    # The index lists each rule under one token only, so a URL meets it once.
-    hits = open_urls.select("tokens", F.explode("tokens").alias("key")).join(mined, "key")
-    bad = hits.where(F.size(F.array_except("others", "tokens")) == 0).select("tokens").distinct().withColumn("blocked", F.lit(True))
+    bad = stored(_holding(open_urls, mined).select("tokens").distinct().withColumn("blocked", F.lit(True)), "url-blocked")
     verdict = F.coalesce("curated.verdict", F.when(F.col("blocked"), "block").otherwise("allow"))
-    return rows.join(bad, "tokens", "left").select("page_id", "host", "path", F.col("curated.rule").alias("rule"), verdict.alias("verdict"))
+    joined = rows.join(broadcast_if_few(bad), "tokens", "left")
+    return joined.select("page_id", "host", "path", F.col("curated.rule").alias("rule"), verdict.alias("verdict"))
