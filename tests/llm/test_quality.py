@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from docweave.llm import jobs, quality_classifier, quality_rules
@@ -58,3 +59,36 @@ def test_scores_without_labels_are_even(documents, odd_rows, spark):
     labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")
     scores = quality_classifier.quality_scores(documents(odd_rows), labels, F.lit(False)).collect()
     assert len(scores) == len(odd_rows) and {row.score for row in scores} == {0.5}
+
+
+def test_every_group_has_its_own_estimate(spark, documents):
+    """Two sources of one language, one small: each centre lies near its own documents, the small one's also near the language's."""
+    source = np.random.default_rng(2)
+    v = lambda middle, n: (source.normal(size=(n, quality_rules.P)) * 0.3 + middle).tolist()
+    rows = [("en", "a", x) for x in v(0, 2000)] + [("en", "b", x) for x in v(2, 100)] + [(None, None, x) for x in v(5, 2)]
+    table = spark.createDataFrame(rows, "lang string, source string, v array<double>").repartition(3)
+    centres = {(row.lang, row.source): np.mean(row.centre) for row in quality_rules.fit(table).collect()}
+    assert set(centres) == {("en", "a"), ("en", "b"), (None, None)}
+    assert abs(centres["en", "a"]) < 0.1 and 0.3 < centres["en", "b"] < 1.7 and 0 < centres[None, None] < 1
+
+
+def test_the_core_is_as_tight_as_an_exhaustive_search(spark, documents):
+    """A third of a small group lies elsewhere. Of all halves by distance from any point, none has a smaller determinant."""
+    source = np.random.default_rng(4)
+    x = source.normal(size=(300, quality_rules.P)) + np.where(np.arange(300) % 5 == 0, 8, 0)[:, None]
+    table = spark.createDataFrame([("en", "a", v.tolist()) for v in x], "lang string, source string, v array<double>")
+    each = table.select("v", F.inline(quality_rules._levels())).where("level = 2")
+    found = quality_rules._tightest(each).first()
+    core = int(quality_rules.CORE * len(x))
+
+    def settled(rows):
+        while True:
+            cov = np.cov(x[rows].T, bias=True)
+            away = x - x[rows].mean(axis=0)
+            new = np.argsort(np.einsum("ij,jk,ik->i", away, np.linalg.inv(cov), away))[:core]
+            if set(new) == set(rows):
+                return np.linalg.slogdet(cov)[1]
+            rows = new
+
+    least = min(settled(source.choice(300, 20, replace=False)) for _ in range(200))
+    assert found["size"] < least + 0.15
