@@ -9,6 +9,7 @@ tiles decides, so passages in another order, or split by other text, count too.
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -16,13 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from docweave.llm.scratch import field_type
+from docweave.llm.scratch import stored
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
-# Benchmark items are compared in blocks of this many, each sent to the executors once.
+# Benchmark items are compared in blocks of at most this size, each sent to the executors once.
 BLOCK_ITEMS = 20_000
+BLOCK_CHARS = 20_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Case and ASCII punctuation don't count.
 PLAIN = str.maketrans({chr(c): " " for c in range(128) if not chr(c).isalnum()})
@@ -45,45 +49,48 @@ class Block:
 
     def __init__(self, items: list[tuple], min_match: int = MIN_MATCH):
         self.vocabulary: dict[str, int] = {}
-        self.ids, self.numbers, hashes, places = [], [], [], []
-        for item_id, text in items:
-            words = words_of(text or "")
-            numbers = np.array([self.vocabulary.setdefault(word, len(self.vocabulary) + 1) for word in words], np.int64)
-            # An item shorter than a seed can only match as a whole, which says too little.
-            found = _running_hashes(numbers, min_match)
-            hashes.append(found)
-            places += [(len(self.ids), at) for at in range(len(found))]
-            self.ids.append(item_id)
+        self.numbers = []
+        seeds: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        for item, (_, text) in enumerate(items):
+            numbers = np.array([self.vocabulary.setdefault(word, len(self.vocabulary) + 1) for word in words_of(text or "")], np.int64)
             self.numbers.append(numbers)
-        self.width = min_match
-        every = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-        order = np.argsort(every, kind="stable")
-        self.hashes, self.places = every[order], np.array(places, np.int64).reshape(-1, 2)[order]
+            # An item shorter than a seed is one seed: it matches as a whole.
+            width = min(min_match, len(numbers))
+            if width:
+                hashes = _running_hashes(numbers, width)
+                seeds[width].append((hashes, np.stack([np.full(len(hashes), item), np.arange(len(hashes))], axis=1)))
+        self.index = {}
+        for width, found in seeds.items():
+            hashes, places = np.concatenate([h for h, _ in found]), np.concatenate([p for _, p in found])
+            order = np.argsort(hashes, kind="stable")
+            self.index[width] = hashes[order], places[order]
+
+    def _seeds(self, numbers: np.ndarray, width: int) -> dict[int, set[tuple[int, int]]]:
+        """For each item, where it and the text share ``width`` words: (word in text, word in item)."""
+        index, places = self.index[width]
+        unknown = np.concatenate([[0], np.cumsum(numbers == 0)])
+        starts = np.flatnonzero(unknown[width:] == unknown[:-width])
+        seeds: dict[int, set[tuple[int, int]]] = defaultdict(set)
+        if len(starts):
+            windows = np.lib.stride_tricks.sliding_window_view(numbers, width)[starts]
+            hashes = np.zeros(len(starts), np.uint64)
+            for i in range(width):
+                hashes = hashes * BASE + windows[:, i].astype(np.uint64)
+            first, last = np.searchsorted(index, hashes), np.searchsorted(index, hashes, "right")
+            for at, window, a, b in zip(starts[first < last].tolist(), windows[first < last], first[first < last], last[first < last]):
+                for item, place in places[a:b].tolist():
+                    if (self.numbers[item][place : place + width] == window).all():
+                        seeds[item].add((at, place))
+        return seeds
 
     def tiles(self, text: str) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
         """For each item with a seed in the text: its number, the words covered, and tiles (word in text, word in item, length)."""
-        words = words_of(text)
-        if len(words) < self.width or not len(self.hashes):
-            return
-        known = self.vocabulary.get
+        known, words = self.vocabulary.get, words_of(text)
         numbers = np.array([known(word, 0) for word in words], np.int64)
-        unknown = np.concatenate([[0], np.cumsum(numbers == 0)])
-        starts = np.flatnonzero(unknown[self.width :] == unknown[: -self.width])
-        if not len(starts):
-            return
-        windows = np.lib.stride_tricks.sliding_window_view(numbers, self.width)[starts]
-        hashes = np.zeros(len(starts), np.uint64)
-        for i in range(self.width):
-            hashes = hashes * BASE + windows[:, i].astype(np.uint64)
-        first, last = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, "right")
-        seeds: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        for at, window, a, b in zip(starts[first < last].tolist(), windows[first < last], first[first < last], last[first < last]):
-            for item, place in self.places[a:b].tolist():
-                if (self.numbers[item][place : place + self.width] == window).all():
-                    seeds[item].add((at, place))
-        for item, found in seeds.items():
-            tiles = greedy_tiles(found, self.width)
-            yield item, sum(length for _, _, length in tiles), tiles
+        for width in self.index:
+            for item, found in self._seeds(numbers, width).items() if len(numbers) >= width else ():
+                tiles = greedy_tiles(found, width)
+                yield item, sum(length for _, _, length in tiles), tiles
 
 
 def greedy_tiles(seeds: set[tuple[int, int]], width: int) -> list[tuple[int, int, int]]:
@@ -92,8 +99,6 @@ def greedy_tiles(seeds: set[tuple[int, int]], width: int) -> list[tuple[int, int
     Runs of seeds along a diagonal are common passages. The longest unmarked one is taken first; on a tie the
     earliest in a, then in b. What a tile leaves of other runs is tried again if it is still long enough.
     """
-    import heapq
-
     runs = []
     for a, b in seeds:
         if (a - 1, b - 1) not in seeds:
@@ -124,42 +129,48 @@ def greedy_tiles(seeds: set[tuple[int, int]], width: int) -> list[tuple[int, int
     return sorted(tiles)
 
 
-def _blocks(items: DataFrame, size: int) -> Iterator[list[tuple]]:
-    block = []
+def _blocks(items: DataFrame) -> Iterator[list[tuple]]:
+    """Items in blocks of at most BLOCK_ITEMS items and BLOCK_CHARS characters; a longer item is a block of its own."""
+    block, chars = [], 0
     for row in items.select("item_id", "text").toLocalIterator():
-        block.append(tuple(row))
-        if len(block) == size:
+        size = len(row["text"] or "")
+        if block and (len(block) == BLOCK_ITEMS or chars + size > BLOCK_CHARS):
             yield block
-            block = []
+            block, chars = [], 0
+        block.append(tuple(row))
+        chars += size
     if block:
         yield block
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """One row per document and benchmark item that it gives away: doc_id, item_id, ``coverage`` and ``n_words``.
 
     ``coverage`` is the share of the item's words under tiles, and ``n_words`` their number. NULL and empty
     texts match nothing. Repeated documents, and repeated items, each have their own rows.
     """
-    doc_type, item_type = field_type(docs, "doc_id"), field_type(benchmark, "item_id")
-    schema = f"doc_id {doc_type}, item_id {item_type}, coverage double, n_words long"
+    id_type = benchmark.schema["item_id"].dataType
+    schema = T.StructType(
+        [docs.schema["doc_id"], T.StructField("item_id", id_type), T.StructField("coverage", T.DoubleType()), T.StructField("n_words", T.LongType())]
+    )
     rows, spark = docs.select("doc_id", "text"), docs.sparkSession
     found = spark.createDataFrame([], schema)
-    for items in _blocks(benchmark, block_items):
-        shared = spark.sparkContext.broadcast(Block(items))
+    for items in _blocks(benchmark):
+        ids = pa.array([item_id for item_id, _ in items], to_arrow_type(id_type))
+        shared = spark.sparkContext.broadcast((ids, Block(items)))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            block = shared.value
+            ids, block = shared.value
             for batch in batches:
                 out = []
                 for at, text in enumerate(batch.column(1).to_pylist()):
                     for item, covered, _ in block.tiles(text or ""):
                         share = covered / len(block.numbers[item])
                         if share >= min_coverage:
-                            out.append((at, block.ids[item], share, covered))
-                at, ids, shares, covered = zip(*out) if out else ([], [], [], [])
+                            out.append((at, item, share, covered))
+                at, item, shares, covered = zip(*out) if out else ([], [], [], [])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(at, pa.int64())), pa.array(ids, pa.int64()), pa.array(shares, pa.float64()), pa.array(covered, pa.int64())],
+                    [batch.column(0).take(pa.array(at, pa.int64())), ids.take(pa.array(item, pa.int64())), pa.array(shares, pa.float64()), pa.array(covered, pa.int64())],
                     ["doc_id", "item_id", "coverage", "n_words"],
                 )
 
@@ -169,10 +180,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that give no benchmark item away, with all their columns. Rows without a doc_id are judged too."""
-    from docweave.llm.scratch import stored
-
     # Only the ids of contaminated documents are joined; a row without an id is told by its text's hash.
     mark = F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), F.concat(F.lit("text "), F.sha2("text", 256)), F.lit("none"))
     marked = docs.select(mark.alias("doc_id"), "text")
-    leaks = stored(contaminated(marked, benchmark).select(F.col("doc_id").alias("mark")).distinct(), "leaks")
-    return docs.join(leaks, mark == F.col("mark"), "left_anti")
+    leaks = stored(contaminated(marked, benchmark).select("doc_id").distinct(), "leaks").toDF("__leaking")
+    return docs.join(leaks, mark == F.col("__leaking"), "left_anti")

@@ -10,7 +10,9 @@ model finds it clearly likelier.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -131,24 +133,46 @@ def random_parts(value: bytes, model: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
-def find_secrets(text: bytes, model: np.ndarray) -> list[tuple[int, int, int]]:
-    """(start, end, kind) of each secret, in code points, by start and then by kind.
+def _byte_spans(text: bytes, model: np.ndarray) -> list[tuple[int, int, int]]:
+    """(start, end, kind) of each secret, by start and then by kind.
 
     A random string is reported only where no known format overlaps it.
     """
-    known = known_secrets(text)
-    found = [(start, end, kind) for start, end, kind, _ in known]
+    found = sorted((start, end, kind) for start, end, kind, _ in known_secrets(text))
+    starts = [start for start, _, _ in found]
+    reached = list(accumulate((end for _, end, _ in found), max))
     for m in CANDIDATE.finditer(text):
         for a, b in random_parts(m[0], model):
             a, b = m.start() + a, m.start() + b
-            if not any(a < end and start < b for start, end, _, _ in known):
+            before = bisect_left(starts, b)
+            if not before or reached[before - 1] <= a:
                 found.append((a, b, 3))
-    if found and not text.isascii():
-        chars = lambda at: len(text[:at].decode("utf-8", "replace"))
-        found = [(chars(start), chars(end), kind) for start, end, kind in found]
     return sorted(found, key=lambda span: (span[0], span[2]))
 
 
+def find_secrets(text: bytes, model: np.ndarray) -> list[tuple[int, int, int]]:
+    """(start, end, kind) of each secret, in code points, by start and then by kind."""
+    found = _byte_spans(text, model)
+    if not found or text.isascii():
+        return found
+    # Every character has one byte that doesn't continue another. They are counted once, from place to place.
+    begins, chars, last = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80, {0: 0}, 0
+    for at in sorted({at for start, end, _ in found for at in (start, end)}):
+        chars[at] = chars[last] + int(np.count_nonzero(begins[last:at]))
+        last = at
+    return [(chars[start], chars[end], kind) for start, end, kind in found]
+
+
+def masked_text(text: bytes, model: np.ndarray, mask: bytes) -> bytes:
+    """The text with ``mask`` in the place of each secret, overlapping ones as one."""
+    pieces, done = [], 0
+    for start, end, _ in _byte_spans(text, model):
+        if start >= done:
+            pieces += [text[done:start], mask]
+        done = max(done, end)
+    return b"".join([*pieces, text[done:]])
+
+
 def secret_spans(text: str, model: np.ndarray) -> Column:
     """An array of (start, end, kind) structs; a NULL text has none. Positions are code points, ends exclusive."""
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("kind", T.StringType())])
@@ -178,20 +202,13 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     Overlapping secrets are masked as one. Documents without secrets, and NULL texts, stay as they are.
     """
     model = train(labelled_pairs(docs))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), secret_spans("text", model).alias("found"))
-
-    # Spans are in order. Each piece begins where the last secret so far has ended.
-    state = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    whole = F.col("row.text")
-
-    def mask_next(done: Column, span: Column) -> Column:
-        between = F.substring(whole, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        fresh = F.struct(F.concat(done["text"], between, F.lit(mask)).alias("text"), span["end"].alias("at"))
-        inside = F.struct(done["text"].alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
-        return F.when((span["start"] >= done["at"]), fresh).otherwise(inside)
-
-    finish = lambda done: F.concat(done["text"], F.substring(whole, (done["at"] + 1).cast("int"), F.length(whole)))
-    clean = F.when(F.size("found") > 0, F.aggregate("found", state, mask_next, finish)).otherwise(whole)
-    redacted = rows.withColumn("clean", clean)
-    columns = {"text": F.col("clean"), "n_chars": F.length("clean").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
-    return redacted.select(*[columns[name].alias(name) if name in columns else F.col("row")[name].alias(name) for name in docs.columns])
+
+    @F.arrow_udf(T.StringType())
+    def run(texts: pa.Array) -> pa.Array:
+        clean = [None if value is None else masked_text(value, model, mask.encode()) for value in texts.to_pylist()]
+        return pa.array(clean, pa.binary()).cast(pa.string())
+
+    redacted = docs.withColumn("text", run.asNondeterministic()(F.col("text").cast("binary")))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

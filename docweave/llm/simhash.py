@@ -123,6 +123,15 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """For every row its doc_id, ``digest`` of the text, ``code``, the ``root`` of its group, and ``component_id``."""
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("digest"), fingerprint("text").alias("code")), "fingerprints")
+    codes = stored(prints.groupBy("code").agg(F.min("doc_id").alias("first_id")), "codes")
+    roots = codes.join(components(links(codes)), "code", "left").withColumn("root", F.coalesce("root", "code"))
+    named = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(stored(roots.join(named, "root").select("code", "root", "component_id"), "owners"), "code")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, ``fingerprint`` (16 hexadecimal digits) and ``component_id``.
 
@@ -130,19 +139,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A NULL text counts as empty. Texts without words share the fingerprint 0 and are linked like any others.
     A document without an id takes part, but names a group only if no member has one (then NULL).
     """
-    prints = stored(docs.select("doc_id", fingerprint("text").alias("code")), "fingerprints")
-    codes = stored(prints.groupBy("code").agg(F.min("doc_id").alias("first_id")), "codes")
-    roots = codes.join(components(links(codes)), "code", "left").withColumn("root", F.coalesce("root", "code"))
-    named = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    owners = stored(roots.join(named, "root").select("code", "component_id"), "owners")
-    return prints.join(owners, "code").select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+    return _grouped(docs).select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Of each group of linked documents, the one with the smallest doc_id, with all its columns.
 
-    Rows that repeat a doc_id count as one document. Rows without a doc_id are kept as they are.
+    Rows with one doc_id and different texts are different documents. Rows without a doc_id are kept as they are.
     """
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    found = _grouped(docs).where("doc_id is not null").groupBy("root").agg(F.min(F.struct("doc_id", "digest")).alias("first"))
+    first = found.select("first.*").withColumnRenamed("digest", "__digest")
+    kept = docs.withColumn("__digest", F.xxhash64("text")).join(first, ["doc_id", "__digest"], "left_semi").dropDuplicates(["doc_id", "__digest"])
+    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))

@@ -104,3 +104,11 @@ def test_short_lines_and_texts_without_spaces_are_found(documents):
     found = {row.doc_id: row for row in line_dedup.repeated_passages(docs).collect()}
     assert sorted(found) == [2, 4, 6]
     assert found[2].n_words == 49 and (found[4].start, found[4].end) == (5, 6 + len(unspaced)) and (found[6].start, found[6].end) == (2, 3)
+
+
+def test_rows_that_share_an_id_but_not_a_text_are_both_kept(documents):
+    source = random.Random(8)
+    a, b, c = (" ".join(source.choice("abcdefghijkl") * 3 for _ in range(60)) for _ in range(3))
+    docs = documents([(1, a), (1, b), (1, b), (2, b), (3, c), (None, a)])
+    kept = sorted((row.doc_id or 0, row.text) for row in simhash.drop_near_duplicates(docs).collect())
+    assert kept == sorted([(0, a), (1, a), (1, b), (3, c)])
