@@ -133,22 +133,29 @@ def make_plan(
     return plan, classes
 
 
+def referencing(plan: Plan, table: str) -> list[ForeignKey]:
+    """Foreign keys that give the table's documents a field, in name order. Their child tables have primary keys."""
+    return [fk for fk in sorted(plan.model.referencing(table), key=lambda fk: fk.name) if fk.table in plan.model.primary_keys and fk.table in plan.tables]
+
+
+def key_children(plan: Plan, table: str, without: Sequence[ForeignKey] = ()) -> list[ChildKeys]:
+    """The key arrays of the table's documents, but for foreign keys whose children are nested whole."""
+    return [
+        ChildKeys(fk.table, plan.tables[fk.table], tuple(plan.fk_in_pk_order(fk)), tuple(plan.pk(fk.table)), field=fk.document_field)
+        for fk in referencing(plan, table)
+        if fk not in without
+    ]
+
+
 def documents(plan: Plan, table: str, embed: bool) -> DataFrame:
     """The table's rows with a ``document`` holding key arrays and, if ``embed``, nested children."""
     key = (table, embed)
     if key in plan._docs:
         return plan._docs[key]
     df = plan.tables[table]
-    refs = sorted(plan.model.referencing(table), key=lambda fk: fk.name)
-    refs = [fk for fk in refs if fk.table in plan.model.primary_keys and fk.table in plan.tables]
-    nested = [fk for fk in refs if embed and plan.embeds(fk)]
-    arrays = [
-        ChildKeys(fk.table, plan.tables[fk.table], tuple(plan.fk_in_pk_order(fk)), tuple(plan.pk(fk.table)), field=fk.document_field)
-        for fk in refs
-        if fk not in nested
-    ]
+    nested = [fk for fk in referencing(plan, table) if embed and plan.embeds(fk)]
     if table in plan.model.primary_keys:
-        out = with_references(df, plan.pk(table), arrays, plan.key_case, plan.max_array_len)
+        out = with_references(df, plan.pk(table), key_children(plan, table, nested), plan.key_case, plan.max_array_len)
     else:
         out = df.withColumn("document", to_document(row_fields(df, key_case=plan.key_case)))
     shape = plan.shape if len(nested) == 1 else "array"
