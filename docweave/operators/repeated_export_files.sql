@@ -1,7 +1,7 @@
 -- Exported files whose line sequence equals another file's in the same collection.
 WITH content AS (
     SELECT el_collection, el_file,
-        string_agg(el_lineno::VARCHAR || ':' || coalesce('s' || el_line, 'N'), chr(30) ORDER BY el_lineno) AS body
+        string_agg(coalesce('s' || el_line, 'N'), chr(30) ORDER BY el_lineno) AS body
     FROM export_line
     GROUP BY el_collection, el_file
 ),
