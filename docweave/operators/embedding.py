@@ -17,20 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docweave.functions.documents import all_not_null, field_name, row_fields, to_document
+from docweave.functions.documents import add_field, all_not_null, field_name, to_object
 
 
-def _base_document(parent: DataFrame, parent_columns: list[str], field: str, key_case: str):
-    """The parent's document so far: its ``document`` column, or one built from its row."""
-    if "document" in parent.columns:
-        names = {f.name.lower() for f in parent.schema["document"].dataType.fields}
-        base = F.col("document")
-    else:
-        names = {field_name(c, key_case).lower() for c in parent_columns}
-        base = to_document(row_fields(parent, parent_columns, key_case))
-    if field_name(field, key_case).lower() in names:
-        raise ValueError(f"embedded field {field!r} collides with a field of the parent")
-    return base
+def _with_document(parent: DataFrame, key_case: str) -> DataFrame:
+    """The parent with its document so far, if need be one built from its row."""
+    return parent if "document" in parent.columns else parent.withColumn("document", to_object(parent, key_case=key_case))
 
 
 def _condition(left: DataFrame, left_cols: Sequence[str], right: DataFrame, right_cols: Sequence[str]):
@@ -59,9 +51,7 @@ def embed_pairs(
     ``document``: the parent's fields followed by the child document under
     ``field`` in ``key_case``.
     """
-    parent_columns = [c for c in parent.columns if c != "document"]
-    base = _base_document(parent, parent_columns, field, key_case)
-    parent = parent.withColumn("__base", base)
+    parent = _with_document(parent, key_case)
     keys = [f"__e_{i}" for i in range(len(child_fk))]
     right = child_docs.where(all_not_null(child_fk)).select(
         *[F.col(c).alias(k) for c, k in zip(child_fk, keys)],
@@ -69,8 +59,7 @@ def embed_pairs(
         F.col("document").alias("__child"),
     )
     joined = parent.join(right, _condition(parent, parent_key, right, keys), "inner").drop(*keys)
-    doc = F.col("__base").withField(field_name(field, key_case), F.col("__child"))
-    return joined.withColumn("document", doc).drop("__child", "__base")
+    return add_field(joined, field_name(field, key_case), F.col("__child")).drop("__child")
 
 
 def embed_array(
@@ -89,9 +78,7 @@ def embed_array(
     extra output column holding the embedded children's ``sort_by`` values
     (the first one) in the same order.
     """
-    parent_columns = [c for c in parent.columns if c != "document"]
-    base = _base_document(parent, parent_columns, field, key_case)
-    parent = parent.withColumn("__base", base)
+    parent = _with_document(parent, key_case)
     keys = [f"__e_{i}" for i in range(len(child_fk))]
     entry = F.struct(F.struct(*[F.col(c) for c in sort_by]).alias("k"), F.col("document").alias("v"))
     grouped = (
@@ -103,25 +90,8 @@ def embed_array(
     entry_type = joined.schema["__entries"].dataType
     joined = joined.withColumn("__entries", F.coalesce(F.col("__entries"), F.array().cast(entry_type)))
     children = F.transform(F.col("__entries"), lambda x: x["v"])
-    out = joined.withColumn("document", F.col("__base").withField(field_name(field, key_case), children))
+    out = add_field(joined, field_name(field, key_case), children)
     if key_column:
         out = out.withColumn(key_column, F.transform(F.col("__entries"), lambda x: x["k"][sort_by[0]]))
-    return out.drop("__entries", "__base")
+    return out.drop("__entries")
 
-
-def embed(
-    parent: DataFrame,
-    parent_key: Sequence[str],
-    child_docs: DataFrame,
-    child_fk: Sequence[str],
-    field: str,
-    shape: str = "pair",
-    sort_by: Sequence[str] | None = None,
-    key_case: str = "upper",
-) -> DataFrame:
-    """Embed child documents in pair shape (one per pair) or array shape (one per parent)."""
-    if shape == "pair":
-        return embed_pairs(parent, parent_key, child_docs, child_fk, field, key_case=key_case)
-    if shape == "array":
-        return embed_array(parent, parent_key, child_docs, child_fk, field, sort_by=sort_by or child_fk, key_case=key_case)
-    raise ValueError(f"shape must be 'pair' or 'array', not {shape!r}")

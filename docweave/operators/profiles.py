@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import types as T
 
 from docweave.functions.documents import key_text
 from docweave.limits import MAX_LENGTH
+from docweave.operators.keys import union_all
 from docweave.sqlfiles import load
 
 # DuckDB statement of the column profile of the keyed tables.
@@ -20,10 +20,11 @@ COLUMN_STATISTICS_SQL = load(__package__, "column_statistics.sql")
 def column_profile(tables: Mapping[str, DataFrame], limits: Mapping[str, Mapping[str, int]] = MAX_LENGTH) -> DataFrame:
     """Per (table, column): NULLs, longest string, rows over the declared length, exact distinct values.
 
-    Each table is profiled in one aggregate; exact distinct counts are
-    rewritten by Catalyst into a single expand-and-aggregate pass.
+    Each table's other figures come from one aggregate. For distinct values,
+    every value stands beside its column's name, and only what is distinct
+    within a task is shuffled.
     """
-    parts = []
+    parts, held = [], []
     for table, df in tables.items():
         table = table.lower()
         aggs = []
@@ -39,9 +40,10 @@ def column_profile(tables: Mapping[str, DataFrame], limits: Mapping[str, Mapping
                     (F.count(F.when(F.char_length(c) > limit, F.lit(1))) if (is_text and limit is not None) else F.lit(None))
                     .cast("bigint")
                     .alias("over_limit"),
-                    F.count_distinct(c).alias("distinct_values"),
                 )
             )
+        values = F.array(*[F.struct(F.lit(c.lower()).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+        held.append(df.select(F.lit(table).alias("table_name"), F.inline(values)))
         row = df.agg(F.array(*aggs).alias("p"))
         parts.append(
             row.select(F.explode("p").alias("p")).select(
@@ -50,10 +52,11 @@ def column_profile(tables: Mapping[str, DataFrame], limits: Mapping[str, Mapping
                 F.col("p.null_rows").cast("bigint").alias("null_rows"),
                 "p.max_length",
                 "p.over_limit",
-                F.col("p.distinct_values").cast("bigint").alias("distinct_values"),
             )
         )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    columns = ["table_name", "column_name"]
+    distinct = union_all(held).distinct().groupBy(columns).agg(F.count("value").alias("distinct_values"))
+    return union_all(parts).join(distinct, columns, "left").fillna(0, "distinct_values")
 
 
 def document_sizes(docs: DataFrame, key_columns: Sequence[str], collection: str, limit: int) -> DataFrame:

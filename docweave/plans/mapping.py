@@ -217,9 +217,3 @@ def map_schema(plan: Plan) -> dict[str, DataFrame]:
     """Every collection of every shape: ``collection, document, json_data`` per name."""
     return {**independent_collections(plan), **reference_collections(plan), **embedded_collections(plan)}
 
-
-def union_collections(collections: Mapping[str, DataFrame], columns: Sequence[str] = ("collection", "json_data")) -> DataFrame | None:
-    frames = [df.select(*columns) for df in collections.values()]
-    if not frames:
-        return None
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -139,9 +139,12 @@ def start_order_documents(
     )
 
     def write(changed: DataFrame, batch_id: int) -> None:
+        # Used twice, and computing it again would run the state function again.
+        changed = changed.persist()
         affected = orders.join(changed.select("po_orderkey"), "po_orderkey", "left_semi")
         docs = _order_documents(affected, changed).withColumn("version", F.lit(batch_id).cast("bigint"))
         docs.write.mode("overwrite").parquet(_batch_path(docs_root, batch_id))
+        changed.unpersist()
 
     writer = merged.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

@@ -137,12 +137,12 @@ def test_array_limit_raises_instead_of_truncating(spark):
 
 def test_embed_dispatches_on_shape(spark):
     from docweave.functions.documents import to_object
-    from docweave.operators.embedding import embed
+    from docweave.operators.embedding import embed_array, embed_pairs
 
     t = tables(spark)
     towns = t["town"].withColumn("document", to_object(t["town"]))
-    pairs = embed(t["zone"], ["z_id"], towns, ["t_zone"], "town", shape="pair")
-    arrays = embed(t["zone"], ["z_id"], towns, ["t_zone"], "town", shape="array")
+    pairs = embed_pairs(t["zone"], ["z_id"], towns, ["t_zone"], "town")
+    arrays = embed_array(t["zone"], ["z_id"], towns, ["t_zone"], "town", sort_by=["t_zone"])
     assert pairs.count() == 2 and arrays.count() == 2
     assert sorted(len(r["document"]["TOWN"]) for r in arrays.collect()) == [0, 2]
 
