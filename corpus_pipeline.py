@@ -14,18 +14,22 @@ from docweave.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that pass the fixed limits and are no outliers among those of their language and source."""
     return quality_rules.drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The document with the smallest id of each group whose fingerprints are linked."""
     return simhash.drop_near_duplicates(docs)
 
 
 def keep_benchmark_free(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that hold less than half of every benchmark item."""
     return decontamination.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, with passwords, keys and tokens masked."""
     return secret_scan.redact_secrets(docs)
 
 

@@ -135,7 +135,9 @@ def nearest_language(text: str | Column, profiles: dict[str, np.ndarray]) -> Col
 def languages(docs: DataFrame, held_out: Column) -> DataFrame:
     """One row per document: doc_id, ``held_out``, ``lang_pred`` and ``score``, learned from those not held out.
 
-    ``held_out`` is an expression over doc_id; a document without an id is held out.
+    ``held_out`` is an expression over doc_id; a document without an id is held out. Of equally near languages the
+    first by name is taken. Repeated rows each get a row, and each counts when profiles are learned. Without any
+    known language all documents are ``und``.
     """
     held_out = F.coalesce(held_out, F.lit(True))
     profiles = learn_profiles(docs.where(~held_out))

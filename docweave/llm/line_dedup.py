@@ -101,7 +101,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     A passage has ``min_words`` words or holds a whole repeated line. ``first_doc_id`` holds the earliest
     occurrence of its first piece. Documents rank by doc_id, and places within one by position. Case and white
     space don't count. Documents without an id are left out, and rows that repeat a doc_id are taken as one
-    document. Documents with nothing to remove have no row.
+    document. Documents with nothing to remove, NULL and empty texts among them, have no row.
     """
     # Cutting the texts twice takes less than keeping all units: they are larger than the texts.
     rows = docs.where("doc_id is not null").select("doc_id", F.explode(units("text")).alias("u")).select("doc_id", "u.*")
