@@ -147,12 +147,15 @@ def key_children(plan: Plan, table: str, without: Sequence[ForeignKey] = ()) ->
     ]
 
 
-def documents(plan: Plan, table: str, embed: bool) -> DataFrame:
-    """The table's rows with a ``document`` holding key arrays and, if ``embed``, nested children."""
+def documents(plan: Plan, table: str, embed: bool, rows: DataFrame | None = None) -> DataFrame:
+    """The table's rows with a ``document`` holding key arrays and, if ``embed``, nested children.
+
+    With ``rows``, only for these rows of the table.
+    """
     key = (table, embed)
-    if key in plan._docs:
+    if key in plan._docs and rows is None:
         return plan._docs[key]
-    df = plan.tables[table]
+    df = plan.tables[table] if rows is None else rows
     nested = [fk for fk in referencing(plan, table) if embed and plan.embeds(fk)]
     if table in plan.model.primary_keys:
         out = with_references(df, plan.pk(table), key_children(plan, table, nested), plan.key_case, plan.max_array_len)
@@ -166,7 +169,8 @@ def documents(plan: Plan, table: str, embed: bool) -> DataFrame:
             out = embed_pairs(out, plan.pk(table), child_docs, child_fk, fk.document_field, key_case=plan.key_case)
         else:
             out = embed_array(out, plan.pk(table), child_docs, child_fk, fk.document_field, sort_by=plan.pk(fk.table), key_case=plan.key_case)
-    plan._docs[key] = out
+    if rows is None:
+        plan._docs[key] = out
     return out
 
 
@@ -193,14 +197,14 @@ def reference_collections(plan: Plan) -> dict[str, DataFrame]:
 
 def unheld(plan: Plan, table: str) -> DataFrame:
     """Documents of an embedded table that no parent nests: their key is NULL or unknown in every one."""
-    docs = documents(plan, table, embed=True)
+    rows = plan.tables[table]
     for fk in plan.model.foreign_keys:
         if fk.table == table and plan.embeds(fk) and fk.ref_table in plan.tables:
             keys = [f"__p_{i}" for i in range(len(plan.pk(fk.ref_table)))]
             parents = plan.tables[fk.ref_table].select(*[F.col(c).alias(k) for c, k in zip(plan.pk(fk.ref_table), keys)])
             same = reduce(lambda a, b: a & b, [F.col(c) == F.col(k) for c, k in zip(plan.fk_in_pk_order(fk), keys)])
-            docs = docs.join(parents, same, "left_anti")
-    return docs
+            rows = rows.join(parents, same, "left_anti")
+    return documents(plan, table, embed=True, rows=rows)
 
 
 def embedded_collections(plan: Plan) -> dict[str, DataFrame]:
