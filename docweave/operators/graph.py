@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docweave.model import FOREIGN, PRIMARY
+from docweave.model import FOREIGN, PRIMARY, KeyModel
 from docweave.session import checkpoint_root
 from docweave.sqlfiles import load
 
@@ -103,10 +103,9 @@ def key_graph_cycles(catalog: DataFrame) -> DataFrame:
 
 
 def acyclic_edges(catalog: DataFrame) -> DataFrame:
-    """Foreign-key edges that are neither self-references nor on a cycle."""
-    e = edges(catalog)
-    cyclic = key_graph_cycles(catalog).select("constraint_name")
-    return e.join(cyclic, "constraint_name", "left_anti").cache()
+    """Foreign-key edges that are neither self-references nor on a cycle, as the key model tells."""
+    cyclic = KeyModel.from_catalog(catalog).cyclic_edges()
+    return edges(catalog).where(~F.col("constraint_name").isin(sorted(cyclic)))
 
 
 def nesting_levels(catalog: DataFrame) -> DataFrame:
