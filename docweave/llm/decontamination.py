@@ -1,33 +1,39 @@
 """Benchmark passages in training texts, by greedy string tiling.
 
 Documents and benchmark items are compared as word sequences. Seeds are runs of
-MIN_MATCH words that both have, found by a running Karp-Rabin hash. For each
-document and item the longest common run is marked as a tile, then the longest
-among the words still unmarked, and so on. The share of the item's words under
-tiles decides, so passages in another order, or split by other text, count too.
+MIN_MATCH words that both have, found by joining running Karp-Rabin hashes of
+both tables. For each document and item with a common seed the longest common
+run is marked as a tile, then the longest among the words still unmarked, and so
+on. The share of the item's words under tiles decides, so passages in another
+order, or split by other text, count too.
+
+Nearly all seeds of the documents are in no item. A bit map of the items' seeds
+drops them before the join; its size is fixed, so any benchmark will do.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 from docweave.llm.scratch import stored
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
-# Benchmark items are compared in blocks of at most this size, each sent to the executors once.
-BLOCK_ITEMS = 20_000
-BLOCK_CHARS = 20_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
+# Words hashed at once, so that a very long text needs little memory.
+SLICE_WORDS = 100_000
+# The bit map has 2**27 bits, 16 MB. With over 50 million seeds it drops less, but never a seed of an item.
+MAP_BITS = 27
+# A seed with over a thousandth of all rows, of which there are under a thousand, is dealt over this many tasks.
+SHARES = 64
 # Case and ASCII punctuation don't count.
 PLAIN = str.maketrans({chr(c): " " for c in range(128) if not chr(c).isalnum()})
 
@@ -40,57 +46,88 @@ def _running_hashes(numbers: np.ndarray, width: int) -> np.ndarray:
     """A hash of every window of ``width`` numbers."""
     hashes = np.zeros(max(0, len(numbers) - width + 1), np.uint64)
     for i in range(width):
-        hashes = hashes * BASE + numbers[i : i + len(hashes)].astype(np.uint64)
+        hashes = hashes * BASE + numbers[i : i + len(hashes)]
     return hashes
 
 
-class Block:
-    """Benchmark items with an index of their seeds."""
-
-    def __init__(self, items: list[tuple], min_match: int = MIN_MATCH):
-        self.vocabulary: dict[str, int] = {}
-        self.numbers = []
-        seeds: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
-        for item, (_, text) in enumerate(items):
-            numbers = np.array([self.vocabulary.setdefault(word, len(self.vocabulary) + 1) for word in words_of(text or "")], np.int64)
-            self.numbers.append(numbers)
-            # An item shorter than a seed is one seed: it matches as a whole.
-            width = min(min_match, len(numbers))
-            if width:
-                hashes = _running_hashes(numbers, width)
-                seeds[width].append((hashes, np.stack([np.full(len(hashes), item), np.arange(len(hashes))], axis=1)))
-        self.index = {}
-        for width, found in seeds.items():
-            hashes, places = np.concatenate([h for h, _ in found]), np.concatenate([p for _, p in found])
-            order = np.argsort(hashes, kind="stable")
-            self.index[width] = hashes[order], places[order]
-
-    def _seeds(self, numbers: np.ndarray, width: int) -> dict[int, set[tuple[int, int]]]:
-        """For each item, where it and the text share ``width`` words: (word in text, word in item)."""
-        index, places = self.index[width]
-        unknown = np.concatenate([[0], np.cumsum(numbers == 0)])
-        starts = np.flatnonzero(unknown[width:] == unknown[:-width])
-        seeds: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        if len(starts):
-            windows = np.lib.stride_tricks.sliding_window_view(numbers, width)[starts]
-            hashes = np.zeros(len(starts), np.uint64)
-            for i in range(width):
-                hashes = hashes * BASE + windows[:, i].astype(np.uint64)
-            first, last = np.searchsorted(index, hashes), np.searchsorted(index, hashes, "right")
-            for at, window, a, b in zip(starts[first < last].tolist(), windows[first < last], first[first < last], last[first < last]):
-                for item, place in places[a:b].tolist():
-                    if (self.numbers[item][place : place + width] == window).all():
-                        seeds[item].add((at, place))
-        return seeds
-
-    def tiles(self, text: str) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
-        """For each item with a seed in the text: its number, the words covered, and tiles (word in text, word in item, length)."""
-        known, words = self.vocabulary.get, words_of(text)
-        numbers = np.array([known(word, 0) for word in words], np.int64)
-        for width in self.index:
-            for item, found in self._seeds(numbers, width).items() if len(numbers) >= width else ():
-                tiles = greedy_tiles(found, width)
-                yield item, sum(length for _, _, length in tiles), tiles
+def _seeds(words: list[str], widths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Hashes of all windows of each width, in slices: the first window's place, and the hashes in order."""
+    for start in range(0, len(words), SLICE_WORDS):
+        part = words[start : start + SLICE_WORDS + max(widths) - 1]
+        numbers = np.fromiter(map(xxhash.xxh64_intdigest, part), np.uint64, len(part))
+        for width in widths:
+            yield start, _running_hashes(numbers, width)[:SLICE_WORDS]
+
+
+def _seed_rows(batch: pa.RecordBatch, found: list[tuple[int, int, np.ndarray, np.ndarray]], names: list[str]) -> pa.RecordBatch:
+    """A row for each seed of a text, with all its places. ``found`` has texts' row numbers, word counts, seeds and places."""
+    rows, sizes, seeds, offsets, places, n = [], [], [], [], [], 0
+    for row, n_words, hashes, at in found:
+        order = np.argsort(hashes, kind="stable")
+        distinct, first = np.unique(hashes[order], return_index=True)
+        rows.append(np.full(len(distinct), row))
+        sizes.append(np.full(len(distinct), n_words))
+        seeds.append(distinct)
+        offsets.append(first + n)
+        places.append(at[order])
+        n += len(at)
+    joined = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
+    taken = batch.select([0, 1]).take(pa.array(joined(rows, np.int64)))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(joined(offsets, np.int32), np.int32(n))), pa.array(joined(places, np.int32)))
+    return pa.RecordBatch.from_arrays([*taken.columns, pa.array(joined(sizes, np.int64)), pa.array(joined(seeds, np.uint64).view(np.int64)), lists], names)
+
+
+def _seed_schema(texts: DataFrame, places: str) -> T.StructType:
+    more = T.StructType().add("n_words", "long").add("seed", "long").add(places, T.ArrayType(T.IntegerType()))
+    return T.StructType([*texts.schema.fields[:2], *more.fields])
+
+
+def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
+    """All seeds of each item. An item shorter than a seed is one seed: it matches as a whole."""
+    schema = _seed_schema(items, "places")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, text in enumerate(batch.column(2).to_pylist()):
+                words = words_of(text or "")
+                for start, hashes in _seeds(words, [min(min_match, len(words))]):
+                    found.append((row, len(words), hashes, start + np.arange(len(hashes))))
+            yield _seed_rows(batch, found, schema.names)
+
+    return items.mapInArrow(run, schema)
+
+
+def _bit_map(seeds: DataFrame) -> np.ndarray:
+    """One bit for each value of the first MAP_BITS bits of a seed, set if any seed begins so."""
+    bit = F.shiftrightunsigned("seed", 64 - MAP_BITS)
+    one = F.call_function("shiftleft", F.lit(1), bit.bitwiseAND(F.lit(7)).cast("int"))
+    found = seeds.groupBy(F.shiftright(bit, 3).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
+    bits = np.zeros(1 << (MAP_BITS - 3), np.uint8)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+def _shared_seeds(docs: DataFrame, seeds: DataFrame, min_match: int) -> DataFrame:
+    """The documents' seeds that the items may have too."""
+    schema = _seed_schema(docs, "at")
+    widths = [row[0] for row in seeds.select(F.least("n_words", F.lit(min_match)).cast("int")).distinct().collect()]
+    shared = docs.sparkSession.sparkContext.broadcast(_bit_map(seeds))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for batch in batches:
+            found = []
+            for row, text in enumerate(batch.column(2)):
+                words = words_of(text.as_py() or "") if widths else []
+                for start, hashes in _seeds(words, widths):
+                    first = hashes >> np.uint64(64 - MAP_BITS)
+                    known = np.flatnonzero(bits[first >> np.uint64(3)] >> (first & np.uint64(7)).astype(np.uint8) & 1)
+                    if len(known):
+                        found.append((row, len(words), hashes[known], start + known))
+            yield _seed_rows(batch, found, schema.names)
+
+    return docs.mapInArrow(run, schema)
 
 
 def greedy_tiles(seeds: set[tuple[int, int]], width: int) -> list[tuple[int, int, int]]:
@@ -129,53 +166,41 @@ def greedy_tiles(seeds: set[tuple[int, int]], width: int) -> list[tuple[int, int
     return sorted(tiles)
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple]]:
-    """Items in blocks of at most BLOCK_ITEMS items and BLOCK_CHARS characters; a longer item is a block of its own."""
-    block, chars = [], 0
-    for row in items.select("item_id", "text").toLocalIterator():
-        size = len(row["text"] or "")
-        if block and (len(block) == BLOCK_ITEMS or chars + size > BLOCK_CHARS):
-            yield block
-            block, chars = [], 0
-        block.append(tuple(row))
-        chars += size
-    if block:
-        yield block
+@F.arrow_udf(T.LongType())
+def _covered(widths: pa.Array, shared: pa.Array) -> pa.Array:
+    """Words under tiles, from the places of all seeds that a document and an item share."""
+    covered = []
+    for width, found in zip(widths, shared):
+        seeds = {(a, b) for seed in found.as_py() for a in seed["at"] for b in seed["places"]}
+        covered.append(sum(length for _, _, length in greedy_tiles(seeds, width.as_py())))
+    return pa.array(covered, pa.int64())
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+def _join_seeds(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of both sides with one seed. Rows of very frequent seeds are dealt over several tasks."""
+    often = left.groupBy("seed").count().where(F.col("count") > left.count() / 1000).select("seed", F.lit(SHARES).alias("shares"))
+    often = F.broadcast(stored(often, "frequent-seeds"))
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = left.join(often, "seed", "left").withColumn("share", F.pmod("doc", shares).cast("int")).drop("shares")
+    copied = right.join(often, "seed", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
+    return dealt.join(copied, ["seed", "share"])
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, min_match: int = MIN_MATCH) -> DataFrame:
     """One row per document and benchmark item that it gives away: doc_id, item_id, ``coverage`` and ``n_words``.
 
-    ``coverage`` is the share of the item's words under tiles, and ``n_words`` their number. NULL and empty
-    texts match nothing. Repeated documents, and repeated items, each have their own rows.
+    ``coverage`` is the share of the item's words under tiles of at least ``min_match`` words, and ``n_words`` their
+    number. NULL and empty texts match nothing. Repeated documents, and repeated items, each have their own rows.
     """
-    id_type = benchmark.schema["item_id"].dataType
-    schema = T.StructType(
-        [docs.schema["doc_id"], T.StructField("item_id", id_type), T.StructField("coverage", T.DoubleType()), T.StructField("n_words", T.LongType())]
+    # Rows are numbered, since ids may repeat; the numbers are written before they are used, so that they stay.
+    number = F.monotonically_increasing_id()
+    items = stored(_item_seeds(benchmark.select(number.alias("item"), "item_id", "text"), min_match), "item-seeds")
+    found = stored(_shared_seeds(docs.select(number.alias("doc"), "doc_id", "text"), items, min_match).drop("n_words"), "shared-seeds")
+    pairs = _join_seeds(found, items).groupBy("doc", "item").agg(
+        F.first("doc_id").alias("doc_id"), F.first("item_id").alias("item_id"), F.first("n_words").alias("size"), F.collect_list(F.struct("at", "places")).alias("shared")
     )
-    rows, spark = docs.select("doc_id", "text"), docs.sparkSession
-    found = spark.createDataFrame([], schema)
-    for items in _blocks(benchmark):
-        ids = pa.array([item_id for item_id, _ in items], to_arrow_type(id_type))
-        shared = spark.sparkContext.broadcast((ids, Block(items)))
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, block = shared.value
-            for batch in batches:
-                out = []
-                for at, text in enumerate(batch.column(1).to_pylist()):
-                    for item, covered, _ in block.tiles(text or ""):
-                        share = covered / len(block.numbers[item])
-                        if share >= min_coverage:
-                            out.append((at, item, share, covered))
-                at, item, shares, covered = zip(*out) if out else ([], [], [], [])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(at, pa.int64())), ids.take(pa.array(item, pa.int64())), pa.array(shares, pa.float64()), pa.array(covered, pa.int64())],
-                    ["doc_id", "item_id", "coverage", "n_words"],
-                )
-
-        found = found.unionByName(rows.mapInArrow(run, schema))
-    return found
+    tiled = pairs.withColumn("n_words", _covered(F.least("size", F.lit(min_match)), "shared"))
+    return tiled.select("doc_id", "item_id", (F.col("n_words") / F.col("size")).alias("coverage"), "n_words").where(F.col("coverage") >= min_coverage)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
