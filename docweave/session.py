@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import time
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from py4j.protocol import Py4JJavaError
@@ -41,6 +43,15 @@ def build_session(master: str | None = None, app_name: str = "docweave", conf: d
     return builder.getOrCreate()
 
 
+def side_by_side(action: Callable, items: Iterable, workers: int = 4) -> list:
+    """Call ``action`` for each item, a few at a time, so that one Spark job's last tasks don't leave executors idle.
+
+    Results come in the items' order. After a failure no further item is started, and the failure is raised.
+    """
+    with ThreadPoolExecutor(workers) as pool:
+        return list(pool.map(action, items))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

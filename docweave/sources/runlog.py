@@ -7,12 +7,14 @@ Rows keep the columns of the existing process log (``process_id``,
 count a write produced. New rows are appended as Parquet files; earlier rows
 are never rewritten. ``process_id`` continues after the largest id already
 present, in the history table or among appended rows, so it follows write
-order. One run writes its log from the Spark driver, one row per step.
+order. One run writes its log from the Spark driver, one row per step; steps
+may run in several threads.
 """
 
 from __future__ import annotations
 
 import datetime
+import threading
 import traceback
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -60,6 +62,7 @@ class RunLog:
         self.path = path
         self.history = history
         self._next: int | None = None
+        self._writing = threading.Lock()
 
     def appended(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
@@ -94,11 +97,11 @@ class RunLog:
         error: BaseException | None = None,
     ) -> dict:
         row = {
-            "process_id": self._allocate(),
+            "process_id": None,
             "execution_step": step,
             "execution_status": status,
             "process_name": process_name,
-            "execution_end_ts": datetime.datetime.now(datetime.UTC).replace(tzinfo=None),
+            "execution_end_ts": None,
             "error_code": None,
             "error_state": None,
             "error_message": None,
@@ -112,7 +115,10 @@ class RunLog:
             row["error_state"] = (state() if callable(state) else None) or "P0000"
             row["error_message"] = str(error)
             row["error_stack_text"] = "".join(traceback.format_exception(error))
-        self.spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        with self._writing:
+            row["process_id"] = self._allocate()
+            row["execution_end_ts"] = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+            self.spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
         return row
 
     def run_step(

@@ -10,6 +10,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from docweave.session import side_by_side
 from docweave.sources.runlog import RunLog, StepFailed
 from docweave.sources.store import FolderStore, ServerStore
 
@@ -127,3 +128,20 @@ def test_audited_write_logs_the_written_count(spark):
     entry = audited_write(log, "mapping_run", "build c collection", _docs(spark, 17), lambda d: d.write.parquet(out), "c")
     assert entry["documents"] == 17 and entry["execution_status"] == "Succeeded"
     assert spark.read.parquet(out).count() == 17
+
+
+def test_steps_of_several_threads_are_logged_once_each(spark, tmp_path):
+    log = RunLog(spark, f"{tmp_path}/log")
+
+    def count(n: int) -> int:
+        if n == 5:
+            raise ValueError("made up for the test")
+        return n
+
+    step = lambda n: log.run_step("threads", f"step {n}", lambda: count(n))["documents"]
+    assert side_by_side(step, range(5)) == list(range(5))
+    with pytest.raises(StepFailed):
+        side_by_side(step, [5])
+    rows = log.appended().orderBy("execution_end_ts").collect()
+    assert [row.process_id for row in rows] == [1, 2, 3, 4, 5, 6]
+    assert sorted(row.execution_step for row in rows) == [f"step {n}" for n in range(6)] and rows[-1].execution_status == "Failed"
