@@ -18,19 +18,16 @@ replaced rather than added, so each row lands exactly once.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from docweave.functions.documents import document_field, row_fields, to_document, to_json_text
+from docweave.functions.documents import row_fields, to_document, to_json_text
 from docweave.operators.references import one_row_per_key
 from docweave.operators.runlog import normalized_status
 from docweave.session import path_exists
+from docweave.sources.collections import write_collection
 from docweave.sources.jsonl import sorted_out
 
 
@@ -72,33 +69,13 @@ def imported_documents(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select("collection", "el_file", "el_lineno", "json_data")
 
 
-LINE_STATE = T.StructType([T.StructField("linenumbers", T.ArrayType(T.LongType()))])
-LINE_OUTPUT = T.StructType([T.StructField("po_orderkey", T.LongType()), T.StructField("linenumbers", T.ArrayType(T.LongType()))])
-
-
-def _merge_lines(key, batches, state):
-    """Add a batch's line numbers to the order's state and emit the order's full list."""
-    import pandas as pd
-
-    (order_key,) = key
-    known = list(state.get[0]) if state.exists else []
-    for pdf in batches:
-        known.extend(int(n) for n in pdf["ol_linenumber"].tolist())
-    known.sort()
-    state.update((known,))
-    yield pd.DataFrame({"po_orderkey": [order_key], "linenumbers": [known]})
+LINES = "array<struct<ol_orderkey:bigint,ol_linenumber:bigint>>"
 
 
-def _order_documents(orders: DataFrame, linenumbers: DataFrame) -> DataFrame:
-    """Documents for the given orders from ``po_orderkey, linenumbers`` (missing means no lines)."""
-    joined = orders.join(linenumbers, "po_orderkey", "left")
-    entries = F.transform(
-        F.coalesce(F.col("linenumbers"), F.array().cast("array<bigint>")),
-        lambda n: F.struct(F.col("po_orderkey").alias("ol_orderkey"), n.alias("ol_linenumber")),
-    )
-    typed = joined.withColumn("order_line", entries)
-    fields = row_fields(typed, list(orders.columns)) + [document_field(typed, "order_line")]
-    return typed.select("po_orderkey", "order_line", to_json_text(to_document(fields)).alias("json_data"))
+def _order_documents(orders: DataFrame, columns: list[str], version: int) -> DataFrame:
+    """Documents of orders that carry their lines as ``order_line``."""
+    document = to_document(row_fields(orders, [*columns, "order_line"]))
+    return orders.select("po_orderkey", "order_line", to_json_text(document).alias("json_data"), F.lit(version).cast("bigint").alias("version"))
 
 
 def start_order_documents(
@@ -117,34 +94,30 @@ def start_order_documents(
     conflicting rows, the greatest row is kept, so the result is the same
     whatever the order of arrival.
 
-    Each order's line numbers are streaming state keyed by order key, so a
-    batch reads and rewrites only the orders it touches. ``state`` holds the
-    document versions, one folder per batch; batch ``-1`` holds every order
-    with no lines yet. Lines naming no known order stay in state but never
-    make a document.
+    Each order's line numbers are streaming state keyed by order key, kept by
+    Spark's own aggregation, so a batch rewrites only the orders it touches.
+    ``state`` holds the orders, stored once at every start, and the document
+    versions, one folder per batch; batch ``-1`` holds every order with no lines
+    yet. Lines naming no known order stay in state but never make a document.
     """
-    orders = one_row_per_key(orders, ["po_orderkey"])
+    orders = write_collection(one_row_per_key(orders, ["po_orderkey"]), f"{state.rstrip('/')}/orders")
     docs_root = f"{state.rstrip('/')}/documents"
     if not path_exists(spark, _batch_path(docs_root, -1)):
-        none = spark.createDataFrame([], LINE_OUTPUT)
-        initial = _order_documents(orders, none).withColumn("version", F.lit(-1).cast("bigint"))
+        initial = _order_documents(orders.withColumn("order_line", F.array().cast(LINES)), orders.columns, -1)
         initial.write.mode("overwrite").parquet(_batch_path(docs_root, -1))
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source).where(F.col("ol_orderkey").isNotNull()).select("ol_orderkey", "ol_linenumber")
-    merged = lines.groupBy("ol_orderkey").applyInPandasWithState(
-        _merge_lines, LINE_OUTPUT, LINE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    lines = reader.parquet(source).where(F.col("ol_orderkey").isNotNull())
+    # A list of plain numbers would leave out lines without one.
+    numbers = F.sort_array(F.collect_list(F.struct("ol_linenumber")))
+    merged = lines.groupBy(F.col("ol_orderkey").alias("po_orderkey")).agg(numbers.alias("numbers"))
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        # Used twice, and computing it again would run the state function again.
-        changed = changed.persist()
-        affected = orders.join(changed.select("po_orderkey"), "po_orderkey", "left_semi")
-        docs = _order_documents(affected, changed).withColumn("version", F.lit(batch_id).cast("bigint"))
-        docs.write.mode("overwrite").parquet(_batch_path(docs_root, batch_id))
-        changed.unpersist()
+        entries = F.transform("numbers", lambda n: F.struct(F.col("po_orderkey").alias("ol_orderkey"), n["ol_linenumber"].alias("ol_linenumber")))
+        affected = orders.join(changed.select("po_orderkey", entries.cast(LINES).alias("order_line")), "po_orderkey")
+        _order_documents(affected, orders.columns, batch_id).write.mode("overwrite").parquet(_batch_path(docs_root, batch_id))
 
     writer = merged.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -192,8 +165,3 @@ def start_run_monitor(
 
     writer = summary.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
-
-
-# The state function runs in Python workers; ship it by value so workers need
-# not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
