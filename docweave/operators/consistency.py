@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions.documents import all_not_null, key_text
 from docweave.model import KeyModel
-from docweave.operators.keys import Bound, few, union_all
+from docweave.operators.keys import Bound, KeySet, few, union_all
 from docweave.sources.collections import new_version, write_collection
 
 KEY = ["table_name", "row_key"]
@@ -76,8 +76,8 @@ def spread(links: DataFrame, start: DataFrame, source: list[str], target: list[s
         tables = [row[0] for row in latest.select("table_name").distinct().collect()]
         if not tables:
             return spark.read.parquet(path)
-        near = few(latest.toDF(*source))
-        reached = links.where(F.col(source[0]).isin(tables)).join(near, source, "left_semi").select(*target).toDF(*KEY)
+        near = KeySet(latest, f"{path}-near")
+        reached = near.matching(links.where(F.col(source[0]).isin(tables)), [F.col(c) for c in source]).select(*target).toDF(*KEY)
         found = spark.read.parquet(path).select(KEY)
         reached.distinct().join(found, KEY, "left_anti").write.parquet(f"{path}/round={last + 1}")
         last += 1
@@ -85,25 +85,30 @@ def spread(links: DataFrame, start: DataFrame, source: list[str], target: list[s
 
 @dataclass
 class Settled:
-    """What a consistent load does with each row. ``repeated`` and ``aside`` hold keys (``table_name, row_key``)."""
+    """What a consistent load does with each row. ``aside`` holds keys (``table_name, row_key``) with a reason.
+
+    ``touched`` has these keys and all that several rows share. Rows with other keys load as they are and don't move.
+    """
 
     bound: Bound
-    repeated: DataFrame
+    touched: KeySet
     aside: DataFrame
 
-    def _rows(self, table: str, how: str) -> DataFrame:
-        """Rows that meet ``aside``, or don't. Only rows with a repeated key are compared in full; others don't move."""
-        own = lambda keys: keys.where(F.col("table_name") == table).drop("table_name").withColumnRenamed("row_key", "__key")
-        rows = self.bound.df(table).withColumn("__key", row_key(self.bound, table)).join(own(self.aside), "__key", how)
-        repeated = own(self.repeated)
-        return rows.join(repeated, "__key", "left_anti").unionByName(rows.join(repeated, "__key", "left_semi").distinct())
+    def _split(self, table: str) -> tuple[DataFrame, DataFrame]:
+        rows = self.bound.df(table).withColumn("__key", row_key(self.bound, table))
+        return self.touched.split(rows, [F.lit(table), F.col("__key")])
+
+    def _aside(self, table: str) -> DataFrame:
+        return self.aside.where(F.col("table_name") == table).drop("table_name").withColumnRenamed("row_key", "__key")
 
     def loaded(self, table: str) -> DataFrame:
-        return self._rows(table, "left_anti").select(*self.bound.df(table).columns)
+        touched, others = self._split(table)
+        kept = touched.join(self._aside(table), "__key", "left_anti").select(*touched.columns).distinct()
+        return others.unionByName(kept).select(*self.bound.df(table).columns)
 
     def set_aside(self, table: str) -> DataFrame:
         """Whole rows with their ``row_key`` and ``reason``."""
-        return self._rows(table, "inner").withColumnRenamed("__key", "row_key")
+        return self._split(table)[0].join(self._aside(table), "__key").distinct().withColumnRenamed("__key", "row_key")
 
 
 def consistent_rows(tables: Mapping[str, DataFrame], model: KeyModel, path: str) -> Settled:
@@ -116,12 +121,13 @@ def consistent_rows(tables: Mapping[str, DataFrame], model: KeyModel, path: str)
     bound = Bound(tables, model)
     counted = _keys(bound).groupBy(KEY).count().where("count > 1").select(KEY)
     repeated = write_collection(counted, f"{path}/repeated")
-    near = few(repeated)
-    whole = [
-        bound.df(t).select(F.lit(t).alias("table_name"), row_key(bound, t).alias("row_key"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
-        for t in bound.keyed_tables()
-    ]
-    versions = union_all([df.join(near, KEY, "left_semi") for df in whole]).groupBy(KEY).agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    shared = KeySet(repeated, f"{path}/repeated-near")
+    whole = []
+    for t in bound.keyed_tables():
+        rows = shared.matching(bound.df(t), [F.lit(t), row_key(bound, t)])
+        text = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        whole.append(rows.select(F.lit(t).alias("table_name"), row_key(bound, t).alias("row_key"), text.alias("row")))
+    versions = union_all(whole).groupBy(KEY).agg(F.min("row").alias("first"), F.max("row").alias("last"))
     conflicts = write_collection(versions.where("first <> last").select(KEY), f"{path}/conflicts")
 
     stored = write_collection(links(bound), f"{path}/links")
@@ -129,7 +135,7 @@ def consistent_rows(tables: Mapping[str, DataFrame], model: KeyModel, path: str)
     gone = spread(stored, unknown.unionByName(conflicts), PARENT, CHILD, new_version(f"{path}/gone"))
     fallen = gone.where("round > 0").select(*KEY, F.lit(REFERENCE).alias("reason"))
     aside = write_collection(conflicts.select(*KEY, F.lit(CONFLICT).alias("reason")).unionByName(fallen), f"{path}/aside")
-    return Settled(bound, near, few(aside))
+    return Settled(bound, KeySet(repeated.unionByName(aside.select(KEY)), f"{path}/touched-near"), aside)
 
 
 def related_keys(tables: Mapping[str, DataFrame], model: KeyModel, start: DataFrame, path: str) -> DataFrame:

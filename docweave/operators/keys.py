@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.functions.documents import all_not_null, any_null, key_text
@@ -47,6 +47,54 @@ def few(found: DataFrame) -> DataFrame:
     return F.broadcast(found) if found.count() <= BROADCAST_KEYS else found
 
 
+# Words of 64 bits in a bit map of keys, whatever the number of keys.
+KEY_WORDS = 1 << 20
+
+
+class KeySet:
+    """A stored set of keys to look rows up in, so that rows which aren't among them stay where they are.
+
+    Few keys are broadcast. Of many keys only a bit map of their hashes is: rows whose bit is not set have none of
+    the keys, and only the others are joined with the keys themselves. The bit map is stored below ``path``.
+    """
+
+    def __init__(self, keys: DataFrame, path: str):
+        self.keys = keys
+        self.bits = None
+        if keys.count() > BROADCAST_KEYS:
+            word, bit = self._place([F.col(c) for c in keys.columns])
+            self.bits = write_collection(keys.groupBy(word.alias("__word")).agg(F.bit_or(bit).alias("__bits")), path)
+
+    @staticmethod
+    def _place(values: Sequence[Column]) -> tuple[Column, Column]:
+        """Where a key's bit is: its word's number, and a word with only that bit."""
+        value = F.xxhash64(*values)
+        bit = F.pmod(F.shiftright(value, 32), F.lit(64)).cast("int")
+        return F.pmod(value, F.lit(KEY_WORDS)), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+
+    def _exact(self, rows: DataFrame, values: Sequence[Column], how: str) -> DataFrame:
+        names = [f"__value_{i}" for i in range(len(values))]
+        keys = self.keys.toDF(*names)
+        found = rows.withColumns(dict(zip(names, values))).join(F.broadcast(keys) if self.bits is None else keys, names, how)
+        return found.select(*rows.columns)
+
+    def _marked(self, rows: DataFrame, values: Sequence[Column], marked: bool) -> DataFrame:
+        word, bit = self._place(values)
+        found = rows.withColumns({"__word": word, "__bit": bit}).join(F.broadcast(self.bits), "__word", "left")
+        meets = F.coalesce(F.col("__bits").bitwiseAND(F.col("__bit")) != 0, F.lit(False))
+        return found.where(meets if marked else ~meets).select(*rows.columns)
+
+    def split(self, rows: DataFrame, values: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+        """Rows whose ``values`` may be a key, all that are one included, and the other rows. No row moves."""
+        if self.bits is None:
+            return self._exact(rows, values, "left_semi"), self._exact(rows, values, "left_anti")
+        return self._marked(rows, values, True), self._marked(rows, values, False)
+
+    def matching(self, rows: DataFrame, values: Sequence[Column]) -> DataFrame:
+        """Rows whose ``values`` are one of the keys."""
+        return self._exact(rows if self.bits is None else self._marked(rows, values, True), values, "left_semi")
+
+
 def table_counts(tables: Tables) -> DataFrame:
     """Stored rows per table, repeats and invalid rows included, in one job."""
     parts = [
