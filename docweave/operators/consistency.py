@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions.documents import all_not_null, key_text
 from docweave.model import KeyModel
-from docweave.operators.keys import Bound, KeySet, few, union_all
+from docweave.operators.keys import Bound, KeySet, union_all
 from docweave.sources.collections import new_version, write_collection
 
 KEY = ["table_name", "row_key"]
@@ -152,8 +152,6 @@ def related_keys(tables: Mapping[str, DataFrame], model: KeyModel, start: DataFr
     return chosen.select(KEY).join(_keys(bound), KEY, "left_semi")
 
 
-def rows_with_keys(tables: Mapping[str, DataFrame], model: KeyModel, table: str, chosen: DataFrame) -> DataFrame:
-    """Every stored row of ``table`` whose key is among ``chosen``, a stored set of keys."""
-    keys = chosen.where(F.col("table_name") == table).select(F.col("row_key").alias("__key"))
-    keyed = tables[table].withColumn("__key", row_key(Bound(tables, model), table))
-    return keyed.join(few(keys), "__key", "left_semi").drop("__key")
+def rows_with_keys(tables: Mapping[str, DataFrame], model: KeyModel, table: str, chosen: KeySet) -> DataFrame:
+    """Every stored row of ``table`` whose key (``table_name, row_key``) is among ``chosen``."""
+    return chosen.matching(tables[table], [F.lit(table), row_key(Bound(tables, model), table)])
