@@ -95,6 +95,14 @@ class KeySet:
         return self._exact(rows if self.bits is None else self._marked(rows, values, True), values, "left_semi")
 
 
+def distinct_rows(rows: DataFrame, path: str) -> DataFrame:
+    """The distinct rows of a stored DataFrame. Only hashes are shuffled, and whole rows that may have an equal."""
+    value = F.xxhash64(*rows.columns)
+    repeated = write_collection(rows.groupBy(value.alias("value")).count().where("count > 1").select("value"), f"{path}/repeated")
+    alike, others = KeySet(repeated, f"{path}/repeated-near").split(rows, [value])
+    return others.unionByName(alike.distinct())
+
+
 def table_counts(tables: Tables) -> DataFrame:
     """Stored rows per table, repeats and invalid rows included, in one job."""
     parts = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.model import ForeignKey, KeyModel
-from docweave.operators.keys import union_all
+from docweave.operators.keys import distinct_rows, union_all
 from docweave.sources.collections import write_collection
 
 
@@ -45,7 +45,7 @@ def restore(
 ) -> dict[str, DataFrame]:
     """Each table's distinct rows, with the columns and types of ``schemas``.
 
-    ``collections`` hold ``json_data``. Documents that were nested are stored below ``path`` on the way. Text that
+    ``collections`` hold ``json_data``. Rows and documents that were nested are stored below ``path`` on the way. Text that
     is no valid document makes the run fail.
     """
     cyclic, parents = model.cyclic_edges(), model.parents()
@@ -67,5 +67,6 @@ def restore(
             elements = parsed.select(F.explode(_elements(F.col("doc")[fk.document_field.upper()])).alias("json_data"))
             rows = elements.where(_is_row(F.col("json_data"), model.primary_keys[fk.table].columns))
             nested.setdefault(fk.table, []).append(write_collection(rows, f"{path}/{table}-{fk.name}"))
-        tables[table] = parsed.select(*[F.col("doc")[f.name.upper()].alias(f.name) for f in columns]).distinct()
+        rows = parsed.select(*[F.col("doc")[f.name.upper()].alias(f.name) for f in columns])
+        tables[table] = distinct_rows(write_collection(rows, f"{path}/{table}"), f"{path}/{table}-distinct")
     return tables
